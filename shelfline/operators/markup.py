@@ -273,6 +273,7 @@ class Sel:
     attr_exists: tuple[str, ...] = ()
     id_has: str | None = None
     id_prefix: str | None = None
+    id_re: str | None = None
     not_: "Sel | None" = None
 
     def predicate(self) -> Column:
@@ -286,6 +287,8 @@ class Sel:
             conds.append(F.col("attrs").getItem("id").contains(self.id_has))
         if self.id_prefix is not None:
             conds.append(F.col("attrs").getItem("id").startswith(self.id_prefix))
+        if self.id_re is not None:
+            conds.append(F.col("attrs").getItem("id").rlike(self.id_re))
         for c in self.classes:
             conds.append(F.coalesce(F.array_contains(F.split(F.trim(cls), r"\s+"), c), F.lit(False)))
         if self.class_is is not None:
@@ -436,3 +439,19 @@ def inner_markup(records: DataFrame, sources: DataFrame, col: str, html_col: str
     end = F.split(col, ":").getItem(1).cast("int")
     text = F.when(F.col(col).isNotNull(), F.substring(F.col("_html"), start + 1, end - start))
     return j.withColumn(col, text).drop("_html")
+
+
+def nearest_ancestor(items: DataFrame, ancestors: DataFrame, name: str) -> DataFrame:
+    """Add ``<name>`` = node_id of the nearest ``ancestors`` element above each item."""
+    anc = ancestors.select("request_id", F.col("node_id").alias("_a"))
+    near = (items.select("request_id", "node_id", F.explode("path").alias("_a"))
+            .join(anc, ["request_id", "_a"])
+            .groupBy("request_id", "node_id").agg(F.max("_a").alias(name)))
+    return items.join(near, ["request_id", "node_id"], "left")
+
+
+def page_info(pages: DataFrame) -> DataFrame:
+    """Per page: site, seq, url and the base for relative links (final URL, else URL)."""
+    cols = ["request_id", "site", "seq", "url", F.coalesce("final_url", "url").alias("page_base")]
+    extra = [c for c in ("base_url", "layout", "page_size") if c in pages.columns]
+    return pages.select(*cols, *extra)

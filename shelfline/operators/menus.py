@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from shelfline.functions.text import utrim
 from shelfline.operators import payloads
+from shelfline.operators.markup import CHILD, Field, Sel, extract_records, match, nearest_ancestor
 
 MENU_COLUMNS = ["request_id", "position", "category", "sub_category", "url"]
 
@@ -95,10 +96,11 @@ def mixed_menu_pages(live: DataFrame) -> DataFrame:
 
 def menu_family_links(pages: DataFrame) -> DataFrame:
     """Every family and sub-family ``Link`` of the menu, in array order, with its role."""
-    fam = (pages.select("request_id", "seq", F.posexplode("j.Categories").alias("a", "c"))
+    keep = [c for c in ("site", "base_url") if c in pages.columns]
+    fam = (pages.select("request_id", "seq", *keep, F.posexplode("j.Categories").alias("a", "c"))
            .select("*", F.posexplode("c.Columns").alias("b", "col"))
            .select("*", F.posexplode("col.Families").alias("f", "fam")))
-    subs = fam.select("request_id", "seq", "a", "b", "f", F.col("fam.Link").alias("family_link"),
+    subs = fam.select("request_id", "seq", *keep, "a", "b", "f", F.col("fam.Link").alias("family_link"),
                       F.posexplode_outer("fam.SubFamilies").alias("s", "sub"))
     return subs
 
@@ -107,7 +109,8 @@ def menu_leaf_links(live: DataFrame) -> DataFrame:
     """Each sub-family's link, or the family's own when it has no sub-families."""
     subs = menu_family_links(mixed_menu_pages(live))
     link = F.when(F.col("s").isNull(), F.col("family_link")).otherwise(F.col("sub.Link"))
-    rows = subs.select("request_id", "seq", "a", "b", "f", F.coalesce("s", F.lit(-1)).alias("s"),
+    keep = [c for c in ("site", "base_url") if c in subs.columns]
+    rows = subs.select("request_id", "seq", *keep, "a", "b", "f", F.coalesce("s", F.lit(-1)).alias("s"),
                        link.alias("link")).filter(F.col("link").isNotNull() & (F.col("link") != ""))
     return _number_rows(rows, ["a", "b", "f", "s"])
 
@@ -187,3 +190,52 @@ def cumulative_paths(leaves: DataFrame) -> DataFrame:
 
 def trim_text(col: str) -> Column:
     return utrim(col)
+
+
+# ---------------------------------------------------------------- HTML menus
+
+def menu_from_popups(mk) -> DataFrame:
+    """Tracking shop: level-one links of each ``popup<N>`` panel under the ``menu<N>`` heading."""
+    el = mk.elements
+    panels = match(el, [Sel("div", id="custommenu"), CHILD, Sel("div", id_re=r"^popup[0-9]+$")])
+    links = match(el, Sel("a", class_is="menu-desktop__link level1"))
+    links = nearest_ancestor(links, panels, "panel").filter(F.col("panel").isNotNull())
+    panel_n = panels.select("request_id", F.col("node_id").alias("panel"),
+                            F.regexp_extract(F.col("attrs").getItem("id"), r"([0-9]+)$", 1).alias("n"))
+    heads = match(el, [Sel("div", id_re=r"^menu[0-9]+$"), CHILD, Sel("a")])
+    heads = nearest_ancestor(heads, el.filter(F.col("attrs").getItem("id").rlike(r"^menu[0-9]+$")), "head")
+    head_div = el.select("request_id", F.col("node_id").alias("head"),
+                         F.regexp_extract(F.col("attrs").getItem("id"), r"([0-9]+)$", 1).alias("n"))
+    first_head = (heads.join(head_div, ["request_id", "head"])
+                  .groupBy("request_id", "n").agg(F.min(F.struct("node_id", "text"))["text"].alias("heading")))
+    rows = (links.join(panel_n, ["request_id", "panel"]).join(first_head, ["request_id", "n"], "left")
+            .select("request_id", "node_id", utrim("heading").alias("category"),
+                    utrim("text").alias("sub_category"), utrim(F.col("attrs").getItem("href")).alias("url")))
+    rows = rows.join(mk.info.select("request_id", "seq"), "request_id")
+    return _number_rows(rows, ["node_id"])
+
+
+def menu_from_nested_lists(mk) -> DataFrame:
+    """Microdata shop: category li, group li and leaf links three levels down.
+
+    The sub-category is ``group/leaf`` for every leaf (it never accumulates).
+    """
+    el = mk.elements
+    cat_sel = Sel("li", class_has=" parent parent-sub")
+    grp_sel = Sel("li", class_has="level1 groups item")
+    title = [Sel("a"), Sel("span")]
+    cats = extract_records(el, cat_sel, [Field("t", [cat_sel, CHILD] + title)])
+    grps = extract_records(el, grp_sel, [Field("t", [grp_sel, CHILD] + title)])
+    leaves = match(el, [grp_sel, CHILD, Sel("div", class_is="groups-wrapper"), CHILD, Sel("ul"), CHILD,
+                        Sel("li", class_has="level", not_=Sel(class_has="first")), CHILD, Sel("a")])
+    leaves = nearest_ancestor(leaves, match(el, grp_sel), "grp")
+    leaves = nearest_ancestor(leaves, match(el, cat_sel), "cat")
+    g = grps.select("request_id", F.col("cnode").alias("grp"), utrim("t").alias("group_title"))
+    c = cats.select("request_id", F.col("cnode").alias("cat"), utrim("t").alias("category"))
+    rows = (leaves.join(g, ["request_id", "grp"], "left").join(c, ["request_id", "cat"], "left")
+            .select("request_id", "node_id", "category", "group_title", F.col("grp").alias("group_key"),
+                    utrim("text").alias("leaf_title"),
+                    F.concat("group_title", F.lit("/"), utrim("text")).alias("sub_category"),
+                    F.col("attrs").getItem("href").alias("url")))
+    rows = rows.join(mk.info.select("request_id", "seq"), "request_id")
+    return _number_rows(rows, ["node_id"])

@@ -14,8 +14,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfline.functions.text import sanitize
-from shelfline.functions.urls import strip_query
-from shelfline.operators import listings, menus, specs
+from shelfline.functions.urls import absolutize, strip_query
+from shelfline.operators import cards, listings, menus, pagination, specs
 from shelfline.operators.ordering import first_by, last_by
 from shelfline.operators.rejects import REJECT_COLUMNS, split_rejects
 from shelfline.sources.profiles import Inputs
@@ -83,3 +83,141 @@ def feed_json_catalog(inputs: Inputs) -> ShopCatalog:
     ctx = first.withColumn("listing_url", strip_query("page_url")).join(links, "listing_url", "left")
     out = ctx.withColumn("category", sanitize("category")).withColumn("sub_category", sanitize("sub_category"))
     return ShopCatalog(_project(out), rejects)
+
+
+# ---------------------------------------------------------------- data-attribute shop
+
+def data_attrs_details(mk: cards.Markup) -> DataFrame:
+    pages = cards.spec_pages_definitions(mk)
+    folded = specs.collect_specs(pages, cards.spec_pairs_from_definitions(mk))
+    return details_by_url(pages, folded)
+
+
+def data_attrs_catalog(inputs: Inputs) -> ShopCatalog:
+    """Catalog of the data-attribute shop: card fields of every listing page,
+    first sighting per product URL, joined to the product's spec page."""
+    live = inputs.live_with_profile("data_attrs")
+    mk = cards.markup_of(live)
+    rows = cards.products_from_data_attrs(mk).withColumn("sub_category", F.lit(None).cast("string"))
+    kept, rejects = split_rejects(rows, "products_from_data_attrs")
+    first = first_by(kept, ["site", "url"], ["seq", "position"])
+    joined = first.join(data_attrs_details(mk), first["url"] == F.col("detail_url"), "inner")
+    return ShopCatalog(_project(joined, ("source_id", "id_winner_unit", "title")), rejects)
+
+
+# ---------------------------------------------------------------- microdata shop
+
+def listing_context(rows: DataFrame, links: DataFrame, page_url: str = "found_on") -> DataFrame:
+    """Category context of the menu link whose URL equals the page URL without query."""
+    ctx = first_link_per_url(links).select(F.col("url").alias("_listing"), F.col("category").alias("_cat"),
+                                           F.col("sub_category").alias("_sub"))
+    j = rows.withColumn("_listing", strip_query(page_url)).join(ctx, "_listing", "left")
+    return j.withColumn("category", F.col("_cat")).withColumn("sub_category", F.col("_sub")).drop(
+        "_listing", "_cat", "_sub")
+
+
+def microdata_catalog(inputs: Inputs) -> ShopCatalog:
+    """Catalog of the microdata shop: menu tree context, products from every listing page's cards."""
+    live = inputs.live_with_profile("microdata")
+    mk = cards.markup_of(live)
+    rows = cards.products_from_microdata(mk)
+    kept, rejects = split_rejects(rows, "products_from_microdata")
+    first = first_by(kept, ["site", "url"], ["seq", "position"])
+    out = listing_context(first, menus.menu_from_nested_lists(mk))
+    out = out.withColumn("category", sanitize("category")).withColumn("sub_category", sanitize("sub_category"))
+    return ShopCatalog(_project(out), rejects)
+
+
+# ---------------------------------------------------------------- tracking-attribute shop
+
+def tracking_kept_pages(mk: cards.Markup, scope: str = "listing") -> DataFrame:
+    card_urls = cards.products_from_tracking_attrs(mk).select("request_id", "position", "url")
+    return pagination.drop_repeated_pages(mk.pages.select("request_id", "url", "site", "seq"), card_urls, scope)
+
+
+def tracking_catalog(inputs: Inputs) -> ShopCatalog:
+    """Catalog of the tracking shop: popup menus, HTML and JSON-wrapped listings,
+    listings cut at their first repeated page, products from card markup."""
+    live = inputs.live_with_profile("tracking_attrs")
+    mk = cards.tracking_markup(live)
+    rows = cards.products_from_tracking_attrs(mk)
+    kept_pages = tracking_kept_pages(mk).select("request_id")
+    rows = rows.join(kept_pages, "request_id", "left_semi")
+    kept, rejects = split_rejects(rows, "products_from_tracking_attrs")
+    first = first_by(kept, ["site", "url"], ["seq", "position"])
+    first = first.withColumn("found_on", strip_query("page_url"))
+    out = listing_context(first, menus.menu_from_popups(mk))
+    out = out.withColumn("category", sanitize("category")).withColumn("sub_category", sanitize("sub_category"))
+    return ShopCatalog(_project(out), rejects)
+
+
+# ---------------------------------------------------------------- mixed-layout shop
+
+def mixed_listing_urls(live: DataFrame) -> DataFrame:
+    """Routed menu links made absolute: (kind, url, seq, position) per menu row."""
+    routed = menus.routed_menu_links(live)
+    return routed.select("request_id", "seq", "position", "kind", "link",
+                         absolutize("routed", "base_url").alias("url"))
+
+
+def mixed_cards(live: DataFrame, mk: cards.Markup) -> DataFrame:
+    """All listing cards of the mixed shop (JSON, productbox and slides) with their operator."""
+    cols = ["request_id", "position", "url", "image_url", "found_on", "price", "old_price", "discount",
+            "site", "seq", "link", "raw_price"]
+    parts = [
+        listings.listing_from_json(live).select(*cols).withColumn("operator", F.lit("listing_from_json")),
+        cards.listing_from_boxes(mk).select(*cols).withColumn("operator", F.lit("listing_from_boxes")),
+        cards.listing_from_slides(mk).select(*cols).withColumn("operator", F.lit("listing_from_slides")),
+    ]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def mixed_listing_pages(live: DataFrame) -> DataFrame:
+    """Live captures whose URL without query is a routed listing URL of the menu."""
+    urls = mixed_listing_urls(live).filter(F.col("kind") == "listing").select("url").distinct()
+    return live.join(urls.withColumnRenamed("url", "_l"), strip_query(live["url"]) == F.col("_l"), "left_semi")
+
+
+def mixed_catalog(inputs: Inputs) -> ShopCatalog:
+    """Full-mode catalog of the mixed shop: routed JSON menu, three listing
+    layouts, then every product's detail page with its spec list."""
+    live = inputs.live_with_profile("mixed_listing")
+    mk = cards.markup_of(live)
+    listing_ids = mixed_listing_pages(live).select("request_id")
+    listed = mixed_cards(live, mk).join(listing_ids, "request_id", "left_semi")
+    rejected = []
+    kept_parts = []
+    for op in ("listing_from_json", "listing_from_boxes", "listing_from_slides"):
+        k, r = split_rejects(listed.filter(F.col("operator") == op), op, rules=("no_url",))
+        kept_parts.append(k)
+        rejected.append(r)
+    kept = kept_parts[0].unionByName(kept_parts[1]).unionByName(kept_parts[2])
+    menu_products = mixed_listing_urls(live).filter(F.col("kind") == "product").select(
+        "request_id", "position", "url", F.lit(None).cast("string").alias("image_url"),
+        F.lit(None).cast("string").alias("found_on"), "seq")
+    sightings = kept.select("request_id", "position", "url", "image_url", "found_on", "seq").unionByName(menu_products)
+    first = first_by(sightings, ["url"], ["seq", "position"]).select(
+        "url", F.col("image_url").alias("listing_image"), "found_on")
+    details = cards.detail_from_breadcrumb_page(mk)
+    kept_d, rej_d = split_rejects(details.withColumn("position", F.lit(0)), "detail_from_breadcrumb_page",
+                                  rules=("bad_price", "no_name"))
+    rejected.append(rej_d)
+    newest = last_by(kept_d, ["url"], ["seq"])
+    pairs = cards.spec_pairs_from_lists(mk, "mixed_listing")
+    folded = specs.collect_specs(cards.spec_list_pages(mk, "mixed_listing"), pairs)
+    d = newest.join(folded.select("request_id", "specs"), "request_id", "left")
+    j = first.join(d.drop("found_on"), "url", "inner")
+    image = F.when(F.col("listing_image").isNotNull() & (F.col("listing_image") != ""),
+                   F.col("listing_image")).otherwise(F.col("image_url"))
+    out = (j.withColumn("image_url", image)
+           .withColumn("currency", F.lit("SAR"))
+           .withColumn("specs", F.coalesce("specs", F.lit("{}"))))
+    for c in ("name", "brand_name", "category", "sub_category", "specs"):
+        out = out.withColumn(c, sanitize(c))
+    rej = rejected[0]
+    for r in rejected[1:]:
+        rej = rej.unionByName(r)
+    return ShopCatalog(_project(out), rej)
