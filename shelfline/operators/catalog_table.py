@@ -85,24 +85,30 @@ def resolve_update_urls(updates: DataFrame, shops: DataFrame) -> DataFrame:
 
 def latest_updates(resolved: DataFrame) -> DataFrame:
     """Per (site, url) the applicable update with the largest seq (ties: larger update_id)."""
-    parsed = resolved.withColumn("new_price", normalize_price("price")).filter(F.col("new_price").isNotNull())
+    parsed = (resolved.withColumn("new_price", normalize_price("price"))
+              .withColumn("new_old", normalize_price("old_price"))
+              .filter(F.col("new_price").isNotNull()))
     return last_by(parsed, ["site", "url"], ["seq", "update_id"])
 
 
 def apply_updates(stored: DataFrame, winners: DataFrame, as_of: Column) -> DataFrame:
-    """Overwrite price, old_price and discount of every stored row whose (site, url) has a winner."""
+    """Overwrite price, old_price and discount of every stored row whose (site, url) has a winner.
+
+    ``winners``: site, url, new_price and new_old (decimals), discount (text).
+    """
     w = winners.select("site", "url", price_text("new_price").alias("u_price"),
-                       price_text(normalize_price("old_price")).alias("u_old"),
+                       price_text("new_old").alias("u_old"),
                        F.coalesce("discount", F.lit("")).alias("u_discount"),
                        F.lit(True).alias("_matched"))
     j = stored.join(w, ["site", "url"], "left")
     matched = F.col("_matched").isNotNull()
     changed = matched & (~F.col("price").eqNullSafe(F.col("u_price")) | ~F.col("old_price").eqNullSafe(F.col("u_old"))
                          | ~F.col("discount").eqNullSafe(F.col("u_discount")))
-    out = (j.withColumn("price", F.when(matched, F.col("u_price")).otherwise(F.col("price")))
+    out = (j.withColumn("_changed", changed)
+           .withColumn("price", F.when(matched, F.col("u_price")).otherwise(F.col("price")))
            .withColumn("old_price", F.when(matched, F.col("u_old")).otherwise(F.col("old_price")))
            .withColumn("discount", F.when(matched, F.col("u_discount")).otherwise(F.col("discount")))
-           .withColumn("update_date", F.when(changed, as_of).otherwise(F.col("update_date"))))
+           .withColumn("update_date", F.when(F.col("_changed"), as_of).otherwise(F.col("update_date"))))
     return out.select(*STORED_COLUMNS)
 
 
