@@ -17,8 +17,8 @@ from shelfline.functions.text import (backticks, blank_to_null, first_word, mode
                                       strip_bare_tags, tracked_brand, tracked_id, utrim)
 from shelfline.functions.urls import absolutize, resolve_url
 from shelfline.operators import payloads
-from shelfline.operators.markup import (CHILD, Field, Sel, extract_records, html_elements, html_pages,
-                                        inner_markup, page_info)
+from shelfline.operators.markup import (CHILD, Field, Sel, chain_at, extract_records, html_elements, html_pages,
+                                        inner_markup, nearest_node, page_info)
 
 
 class Markup(NamedTuple):
@@ -87,19 +87,16 @@ def products_from_data_attrs(mk: Markup) -> DataFrame:
 def spec_pairs_from_definitions(mk: Markup) -> DataFrame:
     """Each ``dt`` under ``#specs-full`` with its following ``dd``; icons give 'n' or 'y'."""
     el = mk.elements
-    specs_root = el.filter(Sel(id="specs-full").predicate()).select("request_id", F.col("node_id").alias("_root"))
     sib = Window.partitionBy("request_id", "parent_node").orderBy("sib_pos").rowsBetween(1, Window.unboundedFollowing)
     siblings = el.filter(F.col("tag").isin("dt", "dd")).withColumn(
         "next_dd", F.first(F.when(F.col("tag") == "dd", F.col("node_id")), ignorenulls=True).over(sib))
-    dts = (siblings.filter(F.col("tag") == "dt")
-           .select("request_id", "node_id", "next_dd", "text", F.explode("path").alias("_root"))
-           .join(specs_root, ["request_id", "_root"], "left_semi")
-           .dropDuplicates(["request_id", "node_id"]))
-    icons = (el.filter((F.col("tag") == "i") & (Sel(classes=("fi-x",)).predicate() | Sel(classes=("fi-check",)).predicate()))
-             .select("request_id", F.explode("path").alias("next_dd"),
-                     Sel(classes=("fi-x",)).predicate().alias("x"), Sel(classes=("fi-check",)).predicate().alias("check"))
-             .groupBy("request_id", "next_dd").agg(F.max(F.col("x").cast("int")).alias("x"),
-                                                   F.max(F.col("check").cast("int")).alias("check")))
+    dts = siblings.filter((F.col("tag") == "dt") & chain_at([Sel(id="specs-full"), Sel("dt")])).select(
+        "request_id", "node_id", "next_dd", "text")
+    x_icon, check_icon = Sel("i", classes=("fi-x",)), Sel("i", classes=("fi-check",))
+    icons = (el.filter(x_icon.predicate() | check_icon.predicate())
+             .select("request_id", nearest_node(Sel("dd")).alias("next_dd"),
+                     x_icon.predicate().cast("int").alias("x"), check_icon.predicate().cast("int").alias("check"))
+             .groupBy("request_id", "next_dd").agg(F.max("x").alias("x"), F.max("check").alias("check")))
     dds = el.filter(F.col("tag") == "dd").select("request_id", F.col("node_id").alias("next_dd"),
                                                 F.col("text").alias("dd_text"))
     pairs = (dts.join(dds, ["request_id", "next_dd"], "left").join(icons, ["request_id", "next_dd"], "left")

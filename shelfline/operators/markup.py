@@ -5,19 +5,17 @@
 produces one row per element in document order::
 
     request_id, node_id, parent_node, depth, sib_pos, end_node, tag,
-    attrs map<string,string>, texts array<string>, text, path array<int>,
+    attrs map<string,string>, texts array<string>, text, anc array<struct>,
     inner_start, inner_end
 
 ``texts`` are the element's direct text nodes and ``text`` its whole text
-content, entity-decoded.  ``path`` lists the ancestors' node ids, so both
-the child relation (``parent_node``) and the descendant relation (exploded
-``path``) are equi-joins on ``(request_id, node)``: no join ever compares all
-pairs of elements within a page.  ``inner_start``/``inner_end`` are the
-offsets of the element's inner markup in the parsed text.
-
-Selectors are small Python values (:class:`Sel`) compiled to Column
-predicates; a chain such as ``[Sel("div", classes=("x",)), CHILD, Sel("ul")]``
-is matched step by step with semi joins.
+content, entity-decoded.  ``anc`` lists the ancestors from the root down
+(node id, tag, id and class attribute), so a selector chain such as
+``[Sel("div", classes=("x",)), CHILD, Sel("ul"), Sel("li")]`` is a plain
+column predicate over one row: no join is needed to match it, and an element
+finds its nearest matching container from its own row.  ``inner_start`` and
+``inner_end`` are the offsets of the element's inner markup in the parsed
+text.
 """
 
 from __future__ import annotations
@@ -46,7 +44,9 @@ ELEMENTS_SCHEMA = T.StructType([
     T.StructField("attrs", T.MapType(T.StringType(), T.StringType())),
     T.StructField("texts", T.ArrayType(T.StringType())),
     T.StructField("text", T.StringType()),
-    T.StructField("path", T.ArrayType(T.IntegerType())),
+    T.StructField("anc", T.ArrayType(T.StructType([
+        T.StructField("node", T.IntegerType()), T.StructField("tag", T.StringType()),
+        T.StructField("id", T.StringType()), T.StructField("cls", T.StringType())]))),
     T.StructField("inner_start", T.IntegerType()),
     T.StructField("inner_end", T.IntegerType()),
 ])
@@ -55,7 +55,10 @@ _ARROW_SCHEMA = pa.schema([
     ("request_id", pa.string()), ("node_id", pa.int32()), ("parent_node", pa.int32()),
     ("depth", pa.int32()), ("sib_pos", pa.int32()), ("end_node", pa.int32()), ("tag", pa.string()),
     ("attrs", pa.map_(pa.string(), pa.string())), ("texts", pa.list_(pa.string())),
-    ("text", pa.string()), ("path", pa.list_(pa.int32())), ("inner_start", pa.int32()),
+    ("text", pa.string()),
+    ("anc", pa.list_(pa.struct([("node", pa.int32()), ("tag", pa.string()), ("id", pa.string()),
+                                ("cls", pa.string())]))),
+    ("inner_start", pa.int32()),
     ("inner_end", pa.int32()),
 ])
 
@@ -96,6 +99,7 @@ class _TreeBuilder(HTMLParser):
         self.src = text
         self.line_starts = [0] + [m.end() for m in _NEWLINE.finditer(text)]
         self.rows: list[list] = []
+        self.anc_of: list[dict] = []     # ancestor entry of each row
         self.stack: list[int] = []       # indexes into rows
         self.children: dict[int, int] = {}
         self.frags: list[str] = []
@@ -121,10 +125,11 @@ class _TreeBuilder(HTMLParser):
         start = self._offset()
         tag_text = self.get_starttag_text() or ""
         inner = start + len(tag_text)
-        path = [self.rows[i][0] for i in self.stack]
+        path = [self.anc_of[i] for i in self.stack]
         # node_id, parent, depth, sib, end, tag, attrs, texts, text, path, inner_start, inner_end, frag_start
         row = [node, parent, len(self.stack), sib, node, tag, amap, [], None, path, inner, inner, len(self.frags)]
         self.rows.append(row)
+        self.anc_of.append({"node": node, "tag": tag, "id": amap.get("id"), "cls": amap.get("class")})
         if tag in VOID_TAGS or self_closing:
             self._finish(len(self.rows) - 1, inner)
         else:
@@ -223,7 +228,7 @@ def _element_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
                 cols["attrs"].append(r[6])
                 cols["texts"].append(r[7])
                 cols["text"].append(r[8])
-                cols["path"].append(r[9])
+                cols["anc"].append(r[9])
                 cols["inner_start"].append(r[10])
                 cols["inner_end"].append(r[11])
             if len(cols["request_id"]) >= OUTPUT_ROWS:
@@ -259,10 +264,32 @@ def html_elements(pages: DataFrame, id_col: str = "request_id", html_col: str =
 
 # ---------------------------------------------------------------- selectors
 
+class _View:
+    """Accessors of one element of a row: the element itself or one of its ancestors."""
+
+    def __init__(self, index: Column | None = None):
+        if index is None:
+            self.tag = F.col("tag")
+            self.id = F.col("attrs").getItem("id")
+            self.cls = F.col("attrs").getItem("class")
+            self.attrs = F.col("attrs")
+        else:
+            a = F.get(F.col("anc"), index)
+            self.tag, self.id, self.cls, self.attrs = a["tag"], a["id"], a["cls"], None
+
+
+def _has_token(cls: Column, token: str) -> Column:
+    return F.coalesce(F.array_contains(F.split(F.trim(cls), r"\s+"), token), F.lit(False))
+
+
 @dataclass(frozen=True)
 class Sel:
     """One compound selector: tag, id, class tokens, exact or substring class,
-    attribute tests and an optional negation."""
+    attribute tests and an optional negation.
+
+    Attribute tests other than id and class apply only to the element itself
+    (the last step of a chain); ancestors carry only tag, id and class.
+    """
     tag: str | None = None
     id: str | None = None
     classes: tuple[str, ...] = ()
@@ -276,33 +303,36 @@ class Sel:
     id_re: str | None = None
     not_: "Sel | None" = None
 
-    def predicate(self) -> Column:
+    def predicate(self, view: _View | None = None) -> Column:
+        v = view or _View()
         conds: list[Column] = []
-        cls = F.col("attrs").getItem("class")
         if self.tag:
-            conds.append(F.col("tag") == self.tag)
+            conds.append(v.tag == self.tag)
         if self.id is not None:
-            conds.append(F.col("attrs").getItem("id") == self.id)
+            conds.append(v.id == self.id)
         if self.id_has is not None:
-            conds.append(F.col("attrs").getItem("id").contains(self.id_has))
+            conds.append(v.id.contains(self.id_has))
         if self.id_prefix is not None:
-            conds.append(F.col("attrs").getItem("id").startswith(self.id_prefix))
+            conds.append(v.id.startswith(self.id_prefix))
         if self.id_re is not None:
-            conds.append(F.col("attrs").getItem("id").rlike(self.id_re))
+            conds.append(v.id.rlike(self.id_re))
         for c in self.classes:
-            conds.append(F.coalesce(F.array_contains(F.split(F.trim(cls), r"\s+"), c), F.lit(False)))
+            conds.append(_has_token(v.cls, c))
         if self.class_is is not None:
-            conds.append(cls == self.class_is)
+            conds.append(v.cls == self.class_is)
         if self.class_has is not None:
-            conds.append(cls.contains(self.class_has))
-        for k, v in self.attr_is:
-            conds.append(F.col("attrs").getItem(k) == v)
-        for k, v in self.attr_has:
-            conds.append(F.col("attrs").getItem(k).contains(v))
-        for k in self.attr_exists:
-            conds.append(F.col("attrs").getItem(k).isNotNull())
+            conds.append(v.cls.contains(self.class_has))
+        if self.attr_is or self.attr_has or self.attr_exists:
+            if v.attrs is None:
+                raise ValueError("attribute tests apply only to the last step of a selector chain")
+            for k, val in self.attr_is:
+                conds.append(v.attrs.getItem(k) == val)
+            for k, val in self.attr_has:
+                conds.append(v.attrs.getItem(k).contains(val))
+            for k in self.attr_exists:
+                conds.append(v.attrs.getItem(k).isNotNull())
         if self.not_ is not None:
-            conds.append(~F.coalesce(self.not_.predicate(), F.lit(False)))
+            conds.append(~self.not_.predicate(v))
         out = F.lit(True)
         for c in conds:
             out = out & F.coalesce(c, F.lit(False))
@@ -313,36 +343,72 @@ CHILD = ">"
 DESCENDANT = " "
 
 
-def _steps(chain: Sequence) -> list[tuple[str, Sel]]:
-    steps: list[tuple[str, Sel]] = []
+def _blocks(chain: Sequence | Sel) -> list[list[Sel]]:
+    """Split a chain into runs joined by the child combinator."""
+    items = [chain] if isinstance(chain, Sel) else list(chain)
+    blocks: list[list[Sel]] = []
     comb = DESCENDANT
-    for item in chain:
+    for item in items:
         if item in (CHILD, DESCENDANT):
             comb = item
             continue
-        steps.append((comb, item))
+        if comb == CHILD and blocks:
+            blocks[-1].append(item)
+        else:
+            blocks.append([item])
         comb = DESCENDANT
-    return steps
+    return blocks
+
+
+def _block_at(block: list[Sel], end: Column | None) -> Column:
+    """The block matches with its last selector at ancestor index ``end`` (None: the element)."""
+    n = F.size("anc")
+    out = F.lit(True)
+    for j, sel in enumerate(reversed(block)):
+        if end is None:
+            view = _View() if j == 0 else _View(n - j)
+        else:
+            view = _View(end - j)
+        out = out & sel.predicate(view)
+    return out
 
 
-def under(cands: DataFrame, anc: DataFrame, child: bool = False) -> DataFrame:
-    """Candidates that are children (or descendants) of an ``anc`` element."""
-    parents = anc.select("request_id", F.col("node_id").alias("_anc"))
-    if child:
-        return cands.join(parents.withColumnRenamed("_anc", "parent_node"), ["request_id", "parent_node"], "left_semi")
-    hits = (cands.select("request_id", "node_id", F.explode("path").alias("_anc"))
-            .join(parents, ["request_id", "_anc"], "left_semi")
-            .select("request_id", "node_id").distinct())
-    return cands.join(hits, ["request_id", "node_id"], "left_semi")
+def _block_matcher(block: list[Sel]):
+    return lambda q: _block_at(block, q)
+
+
+def chain_at(chain: Sequence | Sel, end: Column | None = None) -> Column:
+    """True when ``chain`` matches with its last step at ancestor index ``end`` (None: the row itself).
+
+    Runs joined by descendant combinators are placed greedily at the nearest
+    matching ancestors, which finds a match whenever one exists.
+    """
+    blocks = _blocks(chain)
+    last = blocks[-1]
+    ok = _block_at(last, end)
+    start = (F.size("anc") if end is None else end) - (len(last) - 1)
+    for block in reversed(blocks[:-1]):
+        m = len(block)
+        idx = F.when(start > 0, F.array_max(F.filter(F.sequence(F.lit(0), start - 1), _block_matcher(block))))
+        ok = ok & idx.isNotNull() & (idx - (m - 1) >= 0)
+        start = idx - (m - 1)
+    return F.coalesce(ok, F.lit(False))
+
+
+def nearest_index(chain: Sequence | Sel) -> Column:
+    """Index in ``anc`` of the nearest ancestor where ``chain`` matches, or null."""
+    n = F.size("anc")
+    return F.when(n > 0, F.array_max(F.filter(F.sequence(F.lit(0), n - 1), lambda i: chain_at(chain, i))))
+
+
+def nearest_node(chain: Sequence | Sel) -> Column:
+    """Node id of the nearest ancestor where ``chain`` matches, or null."""
+    return F.get(F.col("anc"), nearest_index(chain))["node"]
 
 
 def match(elements: DataFrame, chain: Sequence | Sel) -> DataFrame:
-    """Elements matching a selector chain (a :class:`Sel` or a list with CHILD markers)."""
-    steps = _steps([chain] if isinstance(chain, Sel) else chain)
-    cur = elements.filter(steps[0][1].predicate())
-    for comb, sel in steps[1:]:
-        cur = under(elements.filter(sel.predicate()), cur, child=(comb == CHILD))
-    return cur
+    """Elements matching a selector chain (one filter, no join)."""
+    return elements.filter(chain_at(chain))
 
 
 @dataclass(frozen=True)
@@ -352,7 +418,7 @@ class Field:
     value: 'text' (text content), 'own' (direct texts joined), 'first_text'
     (first direct text), 'attr:<name>' or 'inner' (inner markup offsets, see
     :func:`inner_markup`).  take: 'first', 'last', 'all' or 'second'.
-    ``child=True`` restricts a one-step chain to direct children.
+    ``child=True`` takes only direct children of the container.
     """
     name: str
     chain: Sequence | Sel
@@ -379,45 +445,48 @@ def _value(f: Field) -> Column:
 def containers(elements: DataFrame, chain: Sequence | Sel | None) -> DataFrame:
     """Matching container elements with ``pos``, their 0-based order on the page."""
     if chain is None:
-        pages = elements.filter(F.col("parent_node") == -1).groupBy("request_id").agg(
+        roots = elements.filter(F.col("parent_node") == -1).groupBy("request_id").agg(
             F.min("node_id").alias("node_id"))
-        return pages.withColumn("pos", F.lit(0)).withColumn("attrs", F.create_map().cast("map<string,string>"))
-    m = match(elements, chain)
+        return roots.withColumn("pos", F.lit(0)).withColumn("attrs", F.create_map().cast("map<string,string>"))
     w = Window.partitionBy("request_id").orderBy("node_id")
-    return m.select("request_id", "node_id", "attrs", "text", "texts",
-                    (F.row_number().over(w) - 1).cast("int").alias("pos"))
+    return match(elements, chain).select("request_id", "node_id", "attrs", "text", "texts",
+                                         (F.row_number().over(w) - 1).cast("int").alias("pos"))
 
 
 def extract_records(elements: DataFrame, container: Sequence | Sel | None, fields: Sequence[Field]) -> DataFrame:
     """One row per container with the chosen field values (null when absent).
 
-    All field candidates are unioned and attached to their container in one
-    join, then folded with one aggregation per (request_id, container).
+    Each candidate element finds its container from its own ancestor list
+    (the nearest ancestor matching the container chain), so all fields are
+    folded with one aggregation per (request_id, container) and joined to
+    the containers once.
     """
     cont = containers(elements, container)
-    keys = cont.select("request_id", F.col("node_id").alias("cnode"))
-    parts = []
-    for f in fields:
-        m = match(elements, f.chain).select("request_id", "node_id", "parent_node", "path",
-                                            _value(f).alias("value")).filter(F.col("value").isNotNull())
-        if container is None:
-            attached = m.select("request_id", "node_id", "value").join(keys, "request_id")
-        elif f.child:
-            attached = m.join(keys.withColumnRenamed("cnode", "parent_node"), ["request_id", "parent_node"]).select(
-                "request_id", F.col("parent_node").alias("cnode"), "node_id", "value")
-        else:
-            attached = (m.select("request_id", "node_id", "value", F.explode("path").alias("cnode"))
-                        .join(keys, ["request_id", "cnode"]))
-        parts.append(attached.select("request_id", "cnode", F.lit(f.name).alias("fname"), "node_id", "value"))
     out = cont.withColumnRenamed("node_id", "cnode")
-    if not parts:
+    if not fields:
         return out
-    allv = parts[0]
-    for p in parts[1:]:
-        allv = allv.unionByName(p)
+    flags = {f.name: chain_at(f.chain) for f in fields}
+    any_field = F.lit(False)
+    for c in flags.values():
+        any_field = any_field | c
+    cands = elements.filter(any_field)
+    cands = cands.select("request_id", "node_id", "anc", "tag", "attrs", "text", "texts", "inner_start",
+                         "inner_end", *[flags[f.name].alias(f"_m_{i}") for i, f in enumerate(fields)])
+    if container is None:
+        cands = cands.withColumn("cnode", F.lit(None).cast("int"))
+        keys = ["request_id"]
+    else:
+        idx = nearest_index(container)
+        cands = (cands.withColumn("_ci", idx).filter(F.col("_ci").isNotNull())
+                 .withColumn("cnode", F.get(F.col("anc"), F.col("_ci"))["node"])
+                 .withColumn("_is_child", F.col("_ci") == F.size("anc") - 1))
+        keys = ["request_id", "cnode"]
     aggs = []
-    for f in fields:
-        pick = F.when(F.col("fname") == f.name, F.struct("node_id", "value"))
+    for i, f in enumerate(fields):
+        ok = F.col(f"_m_{i}") & _value(f).isNotNull()
+        if f.child and container is not None:
+            ok = ok & F.col("_is_child")
+        pick = F.when(ok, F.struct("node_id", _value(f).alias("value")))
         if f.take == "first":
             aggs.append(F.min(pick)["value"].alias(f.name))
         elif f.take == "last":
@@ -427,7 +496,9 @@ def extract_records(elements: DataFrame, container: Sequence | Sel | None, field
             aggs.append((arr if f.take == "all" else F.try_element_at(arr, F.lit(2))).alias(f.name))
         else:
             raise ValueError(f"unknown take {f.take!r}")
-    folded = allv.groupBy("request_id", "cnode").agg(*aggs)
+    folded = cands.groupBy(*keys).agg(*aggs)
+    if container is None:
+        return out.join(folded, "request_id", "left")
     return out.join(folded, ["request_id", "cnode"], "left")
 
 
@@ -441,15 +512,6 @@ def inner_markup(records: DataFrame, sources: DataFrame, col: str, html_col: str
     return j.withColumn(col, text).drop("_html")
 
 
-def nearest_ancestor(items: DataFrame, ancestors: DataFrame, name: str) -> DataFrame:
-    """Add ``<name>`` = node_id of the nearest ``ancestors`` element above each item."""
-    anc = ancestors.select("request_id", F.col("node_id").alias("_a"))
-    near = (items.select("request_id", "node_id", F.explode("path").alias("_a"))
-            .join(anc, ["request_id", "_a"])
-            .groupBy("request_id", "node_id").agg(F.max("_a").alias(name)))
-    return items.join(near, ["request_id", "node_id"], "left")
-
-
 def page_info(pages: DataFrame) -> DataFrame:
     """Per page: site, seq, url and the base for relative links (final URL, else URL)."""
     cols = ["request_id", "site", "seq", "url", F.coalesce("final_url", "url").alias("page_base")]

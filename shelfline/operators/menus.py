@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from shelfline.functions.text import utrim
 from shelfline.operators import payloads
-from shelfline.operators.markup import CHILD, Field, Sel, extract_records, match, nearest_ancestor
+from shelfline.operators.markup import CHILD, Field, Sel, extract_records, match, nearest_index, nearest_node
 
 MENU_COLUMNS = ["request_id", "position", "category", "sub_category", "url"]
 
@@ -197,18 +197,16 @@ def trim_text(col: str) -> Column:
 def menu_from_popups(mk) -> DataFrame:
     """Tracking shop: level-one links of each ``popup<N>`` panel under the ``menu<N>`` heading."""
     el = mk.elements
-    panels = match(el, [Sel("div", id="custommenu"), CHILD, Sel("div", id_re=r"^popup[0-9]+$")])
-    links = match(el, Sel("a", class_is="menu-desktop__link level1"))
-    links = nearest_ancestor(links, panels, "panel").filter(F.col("panel").isNotNull())
-    panel_n = panels.select("request_id", F.col("node_id").alias("panel"),
-                            F.regexp_extract(F.col("attrs").getItem("id"), r"([0-9]+)$", 1).alias("n"))
-    heads = match(el, [Sel("div", id_re=r"^menu[0-9]+$"), CHILD, Sel("a")])
-    heads = nearest_ancestor(heads, el.filter(F.col("attrs").getItem("id").rlike(r"^menu[0-9]+$")), "head")
-    head_div = el.select("request_id", F.col("node_id").alias("head"),
-                         F.regexp_extract(F.col("attrs").getItem("id"), r"([0-9]+)$", 1).alias("n"))
-    first_head = (heads.join(head_div, ["request_id", "head"])
-                  .groupBy("request_id", "n").agg(F.min(F.struct("node_id", "text"))["text"].alias("heading")))
-    rows = (links.join(panel_n, ["request_id", "panel"]).join(first_head, ["request_id", "n"], "left")
+    panel = [Sel("div", id="custommenu"), CHILD, Sel("div", id_re=r"^popup[0-9]+$")]
+    link_sel = Sel("a", class_is="menu-desktop__link level1")
+    links = (el.filter(link_sel.predicate())
+             .withColumn("_pi", nearest_index(panel)).filter(F.col("_pi").isNotNull())
+             .withColumn("n", F.regexp_extract(F.get(F.col("anc"), F.col("_pi"))["id"], r"([0-9]+)$", 1)))
+    head_sel = [Sel("div", id_re=r"^menu[0-9]+$"), CHILD, Sel("a")]
+    heads = (match(el, head_sel)
+             .withColumn("n", F.regexp_extract(F.element_at(F.col("anc"), -1)["id"], r"([0-9]+)$", 1))
+             .groupBy("request_id", "n").agg(F.min(F.struct("node_id", "text"))["text"].alias("heading")))
+    rows = (links.join(heads, ["request_id", "n"], "left")
             .select("request_id", "node_id", utrim("heading").alias("category"),
                     utrim("text").alias("sub_category"), utrim(F.col("attrs").getItem("href")).alias("url")))
     rows = rows.join(mk.info.select("request_id", "seq"), "request_id")
@@ -226,10 +224,10 @@ def menu_from_nested_lists(mk) -> DataFrame:
     title = [Sel("a"), Sel("span")]
     cats = extract_records(el, cat_sel, [Field("t", [cat_sel, CHILD] + title)])
     grps = extract_records(el, grp_sel, [Field("t", [grp_sel, CHILD] + title)])
-    leaves = match(el, [grp_sel, CHILD, Sel("div", class_is="groups-wrapper"), CHILD, Sel("ul"), CHILD,
-                        Sel("li", class_has="level", not_=Sel(class_has="first")), CHILD, Sel("a")])
-    leaves = nearest_ancestor(leaves, match(el, grp_sel), "grp")
-    leaves = nearest_ancestor(leaves, match(el, cat_sel), "cat")
+    leaves = (match(el, [grp_sel, CHILD, Sel("div", class_is="groups-wrapper"), CHILD, Sel("ul"), CHILD,
+                         Sel("li", class_has="level", not_=Sel(class_has="first")), CHILD, Sel("a")])
+              .withColumn("grp", nearest_node(grp_sel))
+              .withColumn("cat", nearest_node(cat_sel)))
     g = grps.select("request_id", F.col("cnode").alias("grp"), utrim("t").alias("group_title"))
     c = cats.select("request_id", F.col("cnode").alias("cat"), utrim("t").alias("category"))
     rows = (leaves.join(g, ["request_id", "grp"], "left").join(c, ["request_id", "cat"], "left")
