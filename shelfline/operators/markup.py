@@ -259,6 +259,10 @@ def html_elements(pages: DataFrame, id_col: str = "request_id", html_col: str =
     """
     src = pages.select(F.col(id_col).cast("string").alias("request_id"), F.col(html_col).alias("html"))
     out = src.mapInArrow(_element_batches, ELEMENTS_SCHEMA)
+    # Hash-partition by page once: every later group, window and join of a
+    # job is keyed by request_id and then runs without another shuffle.
+    parts = int(pages.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    out = out.repartition(parts, "request_id")
     return out.persist() if persist else out
 
 
@@ -456,36 +460,44 @@ def containers(elements: DataFrame, chain: Sequence | Sel | None) -> DataFrame:
 def extract_records(elements: DataFrame, container: Sequence | Sel | None, fields: Sequence[Field]) -> DataFrame:
     """One row per container with the chosen field values (null when absent).
 
-    Each candidate element finds its container from its own ancestor list
-    (the nearest ancestor matching the container chain), so all fields are
-    folded with one aggregation per (request_id, container) and joined to
-    the containers once.
+    Containers and field candidates are read in one pass: each candidate
+    finds its container from its own ancestor list (the nearest ancestor
+    matching the container chain), and one aggregation per (request_id,
+    container) folds all fields and the container's own columns.  With the
+    element table hash-partitioned by request_id, neither the aggregation nor
+    the position window shuffles again.
     """
-    cont = containers(elements, container)
-    out = cont.withColumnRenamed("node_id", "cnode")
-    if not fields:
-        return out
     flags = {f.name: chain_at(f.chain) for f in fields}
     any_field = F.lit(False)
     for c in flags.values():
         any_field = any_field | c
-    cands = elements.filter(any_field)
-    cands = cands.select("request_id", "node_id", "anc", "tag", "attrs", "text", "texts", "inner_start",
-                         "inner_end", *[flags[f.name].alias(f"_m_{i}") for i, f in enumerate(fields)])
     if container is None:
-        cands = cands.withColumn("cnode", F.lit(None).cast("int"))
-        keys = ["request_id"]
+        is_cont = F.col("parent_node") == -1
+    else:
+        is_cont = chain_at(container)
+    cands = elements.filter(any_field | is_cont).select(
+        "request_id", "node_id", "anc", "tag", "attrs", "text", "texts", "inner_start", "inner_end",
+        is_cont.alias("_is_cont"), *[flags[f.name].alias(f"_m_{i}") for i, f in enumerate(fields)])
+    if container is None:
+        cands = cands.withColumn("cnode", F.lit(0)).withColumn("_is_child", F.lit(False))
     else:
         idx = nearest_index(container)
-        cands = (cands.withColumn("_ci", idx).filter(F.col("_ci").isNotNull())
-                 .withColumn("cnode", F.get(F.col("anc"), F.col("_ci"))["node"])
-                 .withColumn("_is_child", F.col("_ci") == F.size("anc") - 1))
-        keys = ["request_id", "cnode"]
-    aggs = []
+        cnode = F.when(F.col("_is_cont"), F.col("node_id")).otherwise(F.get(F.col("anc"), idx)["node"])
+        is_child = ~F.col("_is_cont") & (idx == F.size("anc") - 1)
+        cands = (cands.withColumn("cnode", cnode).filter(F.col("cnode").isNotNull())
+                 .withColumn("_is_child", F.coalesce(is_child, F.lit(False))))
+    own = F.col("_is_cont") & ((F.col("node_id") == F.col("cnode")) | F.lit(container is None))
+    aggs = [F.max(own.cast("int")).alias("_has"),
+            F.min(F.when(own, F.col("node_id"))).alias("_self"),
+            F.first(F.when(own, F.col("attrs")), ignorenulls=True).alias("attrs"),
+            F.first(F.when(own, F.col("text")), ignorenulls=True).alias("text"),
+            F.first(F.when(own, F.col("texts")), ignorenulls=True).alias("texts")]
     for i, f in enumerate(fields):
         ok = F.col(f"_m_{i}") & _value(f).isNotNull()
-        if f.child and container is not None:
-            ok = ok & F.col("_is_child")
+        if container is not None:
+            ok = ok & ~own
+            if f.child:
+                ok = ok & F.col("_is_child")
         pick = F.when(ok, F.struct("node_id", _value(f).alias("value")))
         if f.take == "first":
             aggs.append(F.min(pick)["value"].alias(f.name))
@@ -496,10 +508,11 @@ def extract_records(elements: DataFrame, container: Sequence | Sel | None, field
             aggs.append((arr if f.take == "all" else F.try_element_at(arr, F.lit(2))).alias(f.name))
         else:
             raise ValueError(f"unknown take {f.take!r}")
-    folded = cands.groupBy(*keys).agg(*aggs)
+    folded = cands.groupBy("request_id", "cnode").agg(*aggs).filter(F.col("_has") == 1)
     if container is None:
-        return out.join(folded, "request_id", "left")
-    return out.join(folded, ["request_id", "cnode"], "left")
+        return folded.withColumn("pos", F.lit(0)).withColumn("cnode", F.col("_self")).drop("_has", "_self")
+    w = Window.partitionBy("request_id").orderBy("cnode")
+    return folded.withColumn("pos", (F.row_number().over(w) - 1).cast("int")).drop("_has", "_self")
 
 
 def inner_markup(records: DataFrame, sources: DataFrame, col: str, html_col: str = "body") -> DataFrame:
