@@ -18,7 +18,7 @@ from shelfline.operators import (cards, catalog_table, conform, links, listings,
                                  payloads, rejects, seeds, specs)
 from shelfline.operators.catalog_table import as_of_literal
 from shelfline.operators.ordering import first_by
-from shelfline.plans import full, shops
+from shelfline.plans import crossshop, full, shops
 from shelfline.sinks.snapshots import snapshot
 from shelfline.sources.captures import latest_captures
 from shelfline.sources.profiles import Inputs
@@ -373,5 +373,82 @@ def append_products_job(spark, root):
     return append_products(spark, inp.table("stored_products"), new, as_of_literal())
 
 
-def first_column_names() -> list[str]:
-    return STORED_COLUMNS
+# ---------------------------------------------------------------- cross-shop views
+
+def union_sites_job(spark, root):
+    """All card rows of every extraction job, by column name, duplicates kept."""
+    return shops.union_sites(shops.card_frames(_in(spark, root)))
+
+
+def sanitize_text_job(spark, root):
+    inp = _in(spark, root)
+    rows = shops.union_sites(shops.card_frames(inp))
+    return crossshop.sanitize_text(rows, inp.shops.select("site", "layout"))
+
+
+def distinct_products_estimate_job(spark, root):
+    return crossshop.distinct_products_estimate(shops.union_sites(shops.card_frames(_in(spark, root))))
+
+
+def attach_context_job(spark, root):
+    return crossshop.attach_context(_in(spark, root))
+
+
+def first_seen_job(spark, root):
+    return crossshop.first_seen(_in(spark, root))
+
+
+def derive_brands_job(spark, root):
+    return crossshop.derive_brands(_in(spark, root))
+
+
+def derive_identifiers_job(spark, root):
+    return crossshop.derive_identifiers(_in(spark, root))
+
+
+def clean_discount_labels_job(spark, root):
+    return crossshop.clean_discount_labels(_in(spark, root))
+
+
+def classify_payloads_job(spark, root):
+    return crossshop.classify_payloads(_in(spark, root))
+
+
+def split_breadcrumbs_job(spark, root):
+    return crossshop.split_breadcrumbs(_in(spark, root))
+
+
+def cumulative_paths_job(spark, root):
+    return crossshop.cumulative_paths(_in(spark, root))
+
+
+def collect_specs_job(spark, root):
+    return crossshop.collect_specs(_in(spark, root))
+
+
+def spec_key_counts_job(spark, root):
+    return crossshop.spec_key_counts(_in(spark, root))
+
+
+def attach_details_job(spark, root):
+    return crossshop.attach_details(_in(spark, root))
+
+
+def unseen_links_job(spark, root):
+    return crossshop.unseen_links(_in(spark, root))
+
+
+def widen_specs_job(spark, root):
+    """Built catalog rows with one specs_<key> column per spec key (at most 500)."""
+    cat = full.build_catalog(_in(spark, root)).products
+    return crossshop.widen_specs(cat)
+
+
+def merge_spec_columns_job(spark, root):
+    """Stored catalog with the spec columns of the built catalog added; unmatched rows get null."""
+    inp = _in(spark, root)
+    wide = crossshop.widen_specs(full.build_catalog(inp).products)
+    spec_cols = [c for c in wide.columns if c.startswith("specs_")]
+    stored = inp.table("stored_products")
+    add = wide.select("site", "url", *[F.col(f"`{c}`") for c in spec_cols if c not in stored.columns])
+    return stored.join(add, ["site", "url"], "left").select(*STORED_COLUMNS, *[f"`{c}`" for c in add.columns[2:]])

@@ -142,7 +142,7 @@ def products_from_microdata(mk: Markup) -> DataFrame:
         F.lit("SAR").alias("currency"),
         F.lit("").alias("specs"),
         F.col("url").alias("found_on"),
-        "site", "seq", F.col("price_raw").alias("raw_price"))
+        "site", "seq", F.col("price_raw").alias("raw_price"), _t("name").alias("raw_name"))
 
 
 # ---------------------------------------------------------------- tracking-attribute shop
@@ -202,7 +202,8 @@ def products_from_tracking_attrs(mk: Markup) -> DataFrame:
         F.lit("SAR").alias("currency"),
         F.col("url").alias("page_url"),
         "site", "seq",
-        F.when(micro, F.col("micro")).otherwise(F.col("span_price")).alias("raw_price"))
+        F.when(micro, F.col("micro")).otherwise(F.col("span_price")).alias("raw_price"),
+        F.col("onclick"))
 
 
 def tracking_badges(mk: Markup) -> DataFrame:

@@ -221,3 +221,78 @@ def mixed_catalog(inputs: Inputs) -> ShopCatalog:
     for r in rejected[1:]:
         rej = rej.unionByName(r)
     return ShopCatalog(_project(out), rej)
+
+
+# ---------------------------------------------------------------- all card rows
+
+# Output columns of each card extraction job.
+CARD_JOB_COLUMNS = {
+    "products_from_data_attrs": ["request_id", "position", "url", "ean", "name", "brand_name", "price", "old_price",
+                                 "discount", "image_url", "source_id", "id_winner_unit", "title", "category",
+                                 "currency"],
+    "products_from_microdata": ["request_id", "position", "url", "ean", "name", "brand_name", "price", "old_price",
+                                "discount", "image_url", "currency", "specs"],
+    "products_from_tracking_attrs": ["request_id", "position", "url", "name", "brand_name", "ean", "price",
+                                     "old_price", "discount", "image_url", "currency"],
+    "products_from_feed": ["request_id", "position", "url", "ean", "name", "brand_name", "price", "old_price",
+                           "discount", "image_url", "found_on", "specs", "currency"],
+    "products_from_search_hits": ["request_id", "position", "url", "ean", "name", "brand_name", "price",
+                                  "old_price", "discount", "image_url", "category", "sub_category", "found_on",
+                                  "currency", "detail_url"],
+    "listing_from_json": ["request_id", "position", "url", "image_url", "found_on", "price", "old_price", "discount"],
+    "listing_from_boxes": ["request_id", "position", "url", "image_url", "found_on", "price", "old_price",
+                           "discount"],
+    "listing_from_slides": ["request_id", "position", "url", "image_url", "found_on", "price", "old_price",
+                            "discount"],
+}
+
+UNION_COLUMNS = ["request_id", "position", "site", "operator", "url", "ean", "name", "brand_name", "category",
+                 "sub_category", "price", "old_price", "currency", "discount", "image_url", "found_on", "specs",
+                 "source_id", "id_winner_unit", "title", "detail_url"]
+
+
+def card_frames(inputs: Inputs) -> dict[str, DataFrame]:
+    """Rows of every card extraction job of the shops present, with site, seq and layout."""
+    layouts = {p.layout for p in inputs.profiles.values()}
+    out: dict[str, DataFrame] = {}
+    if "data_attrs" in layouts:
+        out["products_from_data_attrs"] = cards.products_from_data_attrs(
+            cards.markup_of(inputs.live_with_profile("data_attrs")))
+    if "microdata" in layouts:
+        out["products_from_microdata"] = cards.products_from_microdata(
+            cards.markup_of(inputs.live_with_profile("microdata")))
+    if "tracking_attrs" in layouts:
+        out["products_from_tracking_attrs"] = cards.products_from_tracking_attrs(
+            cards.tracking_markup(inputs.live_with_profile("tracking_attrs")))
+    if "feed_json" in layouts:
+        out["products_from_feed"] = listings.products_from_feed(inputs.live_with_profile("feed_json"))
+    if "search_json" in layouts:
+        out["products_from_search_hits"] = listings.products_from_search_hits(inputs.live_with_profile("search_json"))
+    if "mixed_listing" in layouts:
+        live = inputs.live_with_profile("mixed_listing")
+        mk = cards.markup_of(live)
+        out["listing_from_json"] = listings.listing_from_json(live)
+        out["listing_from_boxes"] = cards.listing_from_boxes(mk)
+        out["listing_from_slides"] = cards.listing_from_slides(mk)
+    return out
+
+
+def union_sites(frames: dict[str, DataFrame], extra: tuple[str, ...] = ()) -> DataFrame:
+    """All card rows in one table by column name, each with site and operator; duplicates kept."""
+    parts = []
+    for op, df in frames.items():
+        cols = []
+        own = CARD_JOB_COLUMNS[op]
+        for c in UNION_COLUMNS:
+            if c == "operator":
+                cols.append(F.lit(op).alias(c))
+            elif c == "site" or c in own:
+                cols.append(F.col(c))
+            else:
+                typ = "decimal(18,2)" if c in ("price", "old_price") else ("int" if c == "position" else "string")
+                cols.append(F.lit(None).cast(typ).alias(c))
+        parts.append(df.select(*cols, *extra))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
