@@ -452,3 +452,42 @@ def merge_spec_columns_job(spark, root):
     stored = inp.table("stored_products")
     add = wide.select("site", "url", *[F.col(f"`{c}`") for c in spec_cols if c not in stored.columns])
     return stored.join(add, ["site", "url"], "left").select(*STORED_COLUMNS, *[f"`{c}`" for c in add.columns[2:]])
+
+
+# ---------------------------------------------------------------- files and streams
+
+def _fresh_dir(spark, name: str) -> str:
+    from shelfline.sinks.snapshots import new_version_path
+    return new_version_path(spark, name)
+
+
+def write_images_job(spark, root):
+    """Store every missing image's bytes under a fresh image root; one status row per file."""
+    from shelfline.sinks.images import write_images
+    inp = _in(spark, root)
+    manifest = catalog_table.missing_images(inp.table("stored_products"), inp.table("image_store"))
+    statuses = write_images(manifest, inp.live(), _fresh_dir(spark, "image_root"))
+    return snapshot(spark, statuses, "image_write_status")
+
+
+def price_update_stream_job(spark, root):
+    """Price updates applied as a stream (restartable), then the catalog after all batches."""
+    from shelfline.sources.tables import table_path
+    from shelfline.streaming.prices import price_update_stream
+    inp = _in(spark, root)
+    return price_update_stream(spark, inp.table("stored_products"), table_path(root, "price_updates"),
+                               inp.shops, _fresh_dir(spark, "price_stream"))
+
+
+def first_seen_stream_job(spark, root):
+    """First sightings of product URLs over the captures stream, forgetting after two days."""
+    from shelfline.sources.tables import table_path
+    from shelfline.streaming.sightings import first_seen_stream
+    inp = _in(spark, root)
+    return first_seen_stream(spark, table_path(root, "captures"), inp.shops, _fresh_dir(spark, "sightings"))
+
+
+def daily_capture_ingest_job(spark, root):
+    """Captures ingested as a stream; the products appended to the catalog."""
+    from shelfline.streaming.ingest import daily_capture_ingest
+    return daily_capture_ingest(spark, root, _fresh_dir(spark, "capture_ingest"))

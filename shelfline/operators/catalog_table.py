@@ -91,15 +91,19 @@ def latest_updates(resolved: DataFrame) -> DataFrame:
     return last_by(parsed, ["site", "url"], ["seq", "update_id"])
 
 
-def apply_updates(stored: DataFrame, winners: DataFrame, as_of: Column) -> DataFrame:
+def apply_updates(stored: DataFrame, winners: DataFrame, as_of: Column | str) -> DataFrame:
     """Overwrite price, old_price and discount of every stored row whose (site, url) has a winner.
 
     ``winners``: site, url, new_price and new_old (decimals), discount (text).
+    ``as_of`` is the new update_date of changed rows: a timestamp column, or
+    the name of a column of ``winners`` (each winner's own time).
     """
+    when = F.col(as_of) if isinstance(as_of, str) else F.lit(None).cast("timestamp")
     w = winners.select("site", "url", price_text("new_price").alias("u_price"),
                        price_text("new_old").alias("u_old"),
                        F.coalesce("discount", F.lit("")).alias("u_discount"),
-                       F.lit(True).alias("_matched"))
+                       when.alias("_when"), F.lit(True).alias("_matched"))
+    as_of = F.col("_when") if isinstance(as_of, str) else as_of
     j = stored.join(w, ["site", "url"], "left")
     matched = F.col("_matched").isNotNull()
     changed = matched & (~F.col("price").eqNullSafe(F.col("u_price")) | ~F.col("old_price").eqNullSafe(F.col("u_old"))

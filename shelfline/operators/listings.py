@@ -50,11 +50,19 @@ def breadcrumb_split(crumbs: Column) -> tuple[Column, Column]:
     return category, sub
 
 
+CARRIED = ("fetched_at",)
+
+
+def _carried(df: DataFrame) -> list[str]:
+    """Optional page columns passed through to card rows when present (event time for streams)."""
+    return [c for c in CARRIED if c in df.columns]
+
+
 def search_hits(live: DataFrame) -> DataFrame:
     """Raw hits of search pages with list and sale prices parsed (one row per hit)."""
     pages = search_pages(live)
     hits = pages.select(
-        "request_id", "site", "seq", "url", "base_url", "api_url", "cdn_url",
+        "request_id", "site", "seq", "url", "base_url", "api_url", "cdn_url", *_carried(pages),
         F.col("j.canonical_url").alias("canonical_url"),
         F.transform("j.breadcrumbs", lambda b: b["name"]).alias("crumbs"),
         F.posexplode("j.hits").alias("position", "hit"))
@@ -83,6 +91,7 @@ def products_from_search_hits(live: DataFrame) -> DataFrame:
         F.concat("api_url", F.lit("/product/"), sku, F.lit("?shippingCountryCode=SA")).alias("detail_url"),
         "site", "seq",
         F.col("hit.price").try_cast("string").alias("raw_price"),
+        *_carried(hits),
     )
 
 
@@ -107,7 +116,7 @@ FEED_PREFIX = "/api/feed/v2/u"
 
 def feed_entries(live: DataFrame) -> DataFrame:
     pages = feed_pages(live)
-    return pages.select("request_id", "site", "seq", "url", "base_url", "cdn_url",
+    return pages.select("request_id", "site", "seq", "url", "base_url", "cdn_url", *_carried(pages),
                         F.posexplode("j.data").alias("position", "e"))
 
 
@@ -135,6 +144,7 @@ def products_from_feed(live: DataFrame) -> DataFrame:
         "site", "seq",
         F.col("e.price").try_cast("string").alias("raw_price"),
         F.col("url").alias("page_url"),
+        *_carried(e),
     )
 
 
@@ -154,7 +164,7 @@ def mixed_json_pages(live: DataFrame) -> DataFrame:
 def listing_from_json(live: DataFrame) -> DataFrame:
     """Cards of the mixed shop's JSON listings, with both full-mode and refresh-mode fields."""
     pages = mixed_json_pages(live)
-    p = pages.select("request_id", "site", "seq", "url", "base_url",
+    p = pages.select("request_id", "site", "seq", "url", "base_url", *_carried(pages),
                      F.posexplode("j.Products").alias("position", "p"))
     discount = strip_bare_tags("p.SavingPercent")
     return p.select(
@@ -169,6 +179,7 @@ def listing_from_json(live: DataFrame) -> DataFrame:
         F.col("p.GtmProductFriendlyUrl").alias("link"),
         F.col("p.activeprice").try_cast("string").alias("raw_price"),
         F.col("p.SavingPercent").alias("raw_discount"),
+        *_carried(p),
     )
 
 

@@ -55,3 +55,28 @@ def checkpoint_dir(spark: SparkSession) -> str:
 def state_path(spark: SparkSession, name: str) -> str:
     """A path for job state (stream progress, snapshots) under the checkpoint folder."""
     return os.path.join(checkpoint_dir(spark), name)
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists, on any file system Spark can reach (local, HDFS, object stores)."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(hpath))
+
+
+def stream_reader(spark: SparkSession, path: str, schema, max_files_per_trigger: int | None = None):
+    """A streaming Parquet source over ``path`` (a folder of files, or a single file).
+
+    The file source watches folders; a single-file table is read by watching
+    its folder with a file-name filter.
+    """
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    reader = spark.readStream.schema(schema)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    if fs.exists(hpath) and not fs.getFileStatus(hpath).isDirectory():
+        return reader.option("pathGlobFilter", hpath.getName()).parquet(str(hpath.getParent()))
+    return reader.parquet(path)

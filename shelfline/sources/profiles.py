@@ -39,9 +39,10 @@ class Profile:
 class Inputs:
     """Lazily opened tables of one tables folder, shared by the steps of a job."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, captures: DataFrame | None = None):
         self.spark = spark
         self.root = root
+        self._captures = captures
 
     def table(self, name: str) -> DataFrame:
         return read_table(self.spark, self.root, name)
@@ -69,7 +70,8 @@ class Inputs:
 
     @cached_property
     def captures(self) -> DataFrame:
-        return self.table("captures")
+        """The captures table (or the frame given instead, e.g. the captures received so far)."""
+        return self._captures if self._captures is not None else self.table("captures")
 
     def live(self, *layouts: str) -> DataFrame:
         """Live captures (newest successful fetch per request) of the shops of these layouts."""
