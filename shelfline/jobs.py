@@ -491,3 +491,26 @@ def daily_capture_ingest_job(spark, root):
     """Captures ingested as a stream; the products appended to the catalog."""
     from shelfline.streaming.ingest import daily_capture_ingest
     return daily_capture_ingest(spark, root, _fresh_dir(spark, "capture_ingest"))
+
+
+def reachable_pages_job(spark, root):
+    """Requests reachable from the menu pages, with depth and whether they were captured."""
+    from shelfline.plans.graph import reachable_pages
+    return reachable_pages(_in(spark, root))
+
+
+def single_listing_run_job(spark, root):
+    """Every menu-named listing run on its own: its first page and all following pages,
+    products without menu context; one row per product (first sighting)."""
+    from shelfline.plans.graph import follow_listings, listing_runs, listing_starts
+    inp = _in(spark, root)
+    layouts = sorted({p.layout for p in inp.profiles.values()})
+    starts = listing_starts(inp, layouts[0])
+    for layout in layouts[1:]:
+        starts = starts.unionByName(listing_starts(inp, layout))
+    pages = follow_listings(inp, layouts, starts)
+    parts = [listing_runs(inp, layout, None, pages=pages) for layout in layouts]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out

@@ -47,11 +47,16 @@ def search_shop_details(live: DataFrame) -> DataFrame:
     return details_by_url(pages, folded)
 
 
-def search_json_catalog(inputs: Inputs, detail: bool = True) -> ShopCatalog:
+def _only(rows: DataFrame, pages: DataFrame | None) -> DataFrame:
+    """Rows of the given listing pages only (all rows when ``pages`` is None)."""
+    return rows if pages is None else rows.join(pages.select("request_id"), "request_id", "left_semi")
+
+
+def search_json_catalog(inputs: Inputs, detail: bool = True, pages: DataFrame | None = None) -> ShopCatalog:
     """Full-mode catalog of the search-API shop: first sighting of every hit,
     joined to the specifications of its product detail capture."""
     live = inputs.live_with_profile("search_json")
-    cards = listings.products_from_search_hits(live)
+    cards = _only(listings.products_from_search_hits(live), pages)
     kept, rejects = split_rejects(cards, "products_from_search_hits")
     first = first_by(kept, ["site", "url"], ["seq", "position"])
     if not detail:
@@ -71,13 +76,15 @@ def feed_menu_links(live: DataFrame) -> DataFrame:
     return menus.menu_from_json_tree(menus.json_from_script(live))
 
 
-def feed_json_catalog(inputs: Inputs) -> ShopCatalog:
+def feed_json_catalog(inputs: Inputs, pages: DataFrame | None = None, context: bool = True) -> ShopCatalog:
     """Catalog of the feed shop: menu context from the script menu, products
     from every entry of every feed page, first sighting per product URL."""
     live = inputs.live_with_profile("feed_json")
     links = first_link_per_url(feed_menu_links(live)).select(
         F.col("url").alias("listing_url"), "category", "sub_category")
-    cards = listings.products_from_feed(live).drop("category", "sub_category")
+    if not context:
+        links = links.limit(0)
+    cards = _only(listings.products_from_feed(live), pages).drop("category", "sub_category")
     kept, rejects = split_rejects(cards, "products_from_feed")
     first = first_by(kept, ["site", "url"], ["seq", "position"])
     ctx = first.withColumn("listing_url", strip_query("page_url")).join(links, "listing_url", "left")
@@ -93,12 +100,12 @@ def data_attrs_details(mk: cards.Markup) -> DataFrame:
     return details_by_url(pages, folded)
 
 
-def data_attrs_catalog(inputs: Inputs) -> ShopCatalog:
+def data_attrs_catalog(inputs: Inputs, pages: DataFrame | None = None) -> ShopCatalog:
     """Catalog of the data-attribute shop: card fields of every listing page,
     first sighting per product URL, joined to the product's spec page."""
     live = inputs.live_with_profile("data_attrs")
     mk = cards.markup_of(live)
-    rows = cards.products_from_data_attrs(mk).withColumn("sub_category", F.lit(None).cast("string"))
+    rows = _only(cards.products_from_data_attrs(mk), pages).withColumn("sub_category", F.lit(None).cast("string"))
     kept, rejects = split_rejects(rows, "products_from_data_attrs")
     first = first_by(kept, ["site", "url"], ["seq", "position"])
     joined = first.join(data_attrs_details(mk), first["url"] == F.col("detail_url"), "inner")
@@ -116,14 +123,15 @@ def listing_context(rows: DataFrame, links: DataFrame, page_url: str = "found_on
         "_listing", "_cat", "_sub")
 
 
-def microdata_catalog(inputs: Inputs) -> ShopCatalog:
+def microdata_catalog(inputs: Inputs, pages: DataFrame | None = None, context: bool = True) -> ShopCatalog:
     """Catalog of the microdata shop: menu tree context, products from every listing page's cards."""
     live = inputs.live_with_profile("microdata")
     mk = cards.markup_of(live)
-    rows = cards.products_from_microdata(mk)
+    rows = _only(cards.products_from_microdata(mk), pages)
     kept, rejects = split_rejects(rows, "products_from_microdata")
     first = first_by(kept, ["site", "url"], ["seq", "position"])
-    out = listing_context(first, menus.menu_from_nested_lists(mk))
+    menu = menus.menu_from_nested_lists(mk)
+    out = listing_context(first, menu if context else menu.limit(0))
     out = out.withColumn("category", sanitize("category")).withColumn("sub_category", sanitize("sub_category"))
     return ShopCatalog(_project(out), rejects)
 
@@ -135,18 +143,21 @@ def tracking_kept_pages(mk: cards.Markup, scope: str = "listing") -> DataFrame:
     return pagination.drop_repeated_pages(mk.pages.select("request_id", "url", "site", "seq"), card_urls, scope)
 
 
-def tracking_catalog(inputs: Inputs) -> ShopCatalog:
+def tracking_catalog(inputs: Inputs, pages: DataFrame | None = None, context: bool = True) -> ShopCatalog:
     """Catalog of the tracking shop: popup menus, HTML and JSON-wrapped listings,
     listings cut at their first repeated page, products from card markup."""
     live = inputs.live_with_profile("tracking_attrs")
     mk = cards.tracking_markup(live)
+    if pages is not None:
+        mk = cards.Markup(_only(mk.pages, pages), _only(mk.elements, pages))
     rows = cards.products_from_tracking_attrs(mk)
     kept_pages = tracking_kept_pages(mk).select("request_id")
     rows = rows.join(kept_pages, "request_id", "left_semi")
     kept, rejects = split_rejects(rows, "products_from_tracking_attrs")
     first = first_by(kept, ["site", "url"], ["seq", "position"])
     first = first.withColumn("found_on", strip_query("page_url"))
-    out = listing_context(first, menus.menu_from_popups(mk))
+    menu = menus.menu_from_popups(mk)
+    out = listing_context(first, menu if context else menu.limit(0))
     out = out.withColumn("category", sanitize("category")).withColumn("sub_category", sanitize("sub_category"))
     return ShopCatalog(_project(out), rejects)
 
@@ -181,12 +192,12 @@ def mixed_listing_pages(live: DataFrame) -> DataFrame:
     return live.join(urls.withColumnRenamed("url", "_l"), strip_query(live["url"]) == F.col("_l"), "left_semi")
 
 
-def mixed_catalog(inputs: Inputs) -> ShopCatalog:
+def mixed_catalog(inputs: Inputs, pages: DataFrame | None = None) -> ShopCatalog:
     """Full-mode catalog of the mixed shop: routed JSON menu, three listing
     layouts, then every product's detail page with its spec list."""
     live = inputs.live_with_profile("mixed_listing")
     mk = cards.markup_of(live)
-    listing_ids = mixed_listing_pages(live).select("request_id")
+    listing_ids = (mixed_listing_pages(live) if pages is None else pages).select("request_id")
     listed = mixed_cards(live, mk).join(listing_ids, "request_id", "left_semi")
     rejected = []
     kept_parts = []
@@ -195,7 +206,7 @@ def mixed_catalog(inputs: Inputs) -> ShopCatalog:
         kept_parts.append(k)
         rejected.append(r)
     kept = kept_parts[0].unionByName(kept_parts[1]).unionByName(kept_parts[2])
-    menu_products = mixed_listing_urls(live).filter(F.col("kind") == "product").select(
+    menu_products = mixed_listing_urls(live).filter((F.col("kind") == "product") & F.lit(pages is None)).select(
         "request_id", "position", "url", F.lit(None).cast("string").alias("image_url"),
         F.lit(None).cast("string").alias("found_on"), "seq")
     sightings = kept.select("request_id", "position", "url", "image_url", "found_on", "seq").unionByName(menu_products)
