@@ -505,6 +505,7 @@ def extract_records(elements: DataFrame, container: Sequence | Sel | None, field
             aggs.append(F.max(pick)["value"].alias(f.name))
         elif f.take in ("all", "second"):
             arr = F.transform(F.array_sort(F.collect_list(pick)), lambda x: x["value"])
+            arr = F.when(F.size(arr) > 0, arr)
             aggs.append((arr if f.take == "all" else F.try_element_at(arr, F.lit(2))).alias(f.name))
         else:
             raise ValueError(f"unknown take {f.take!r}")
