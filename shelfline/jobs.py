@@ -26,9 +26,15 @@ from shelfline.sources.schemas import CATALOG_COLUMNS, STORED_COLUMNS
 
 
 def _in(spark: SparkSession, root: str) -> Inputs:
+    """Inputs of a job that reads one shop layout (shop filter pushed into the scan)."""
     return Inputs(spark, root)
 
 
+def _all(spark: SparkSession, root: str) -> Inputs:
+    """Inputs of a job that reads several shops (live captures computed once, shared)."""
+    return Inputs(spark, root, shared=True)
+
+
 # ---------------------------------------------------------------- sources
 
 def latest_captures_job(spark, root):
@@ -117,7 +123,7 @@ def specs_from_highlights_job(spark, root):
 
 
 def build_urls_job(spark, root):
-    return listings.build_urls(_in(spark, root).live_with_profile("search_json", "feed_json"))
+    return listings.build_urls(_all(spark, root).live_with_profile("search_json", "feed_json"))
 
 
 def spec_pairs_from_json_job(spark, root):
@@ -149,7 +155,7 @@ def route_category_links_job(spark, root):
 
 
 def next_page_by_counter_job(spark, root):
-    return links.next_page_by_counter(_in(spark, root).live_with_profile("feed_json", "mixed_listing"))
+    return links.next_page_by_counter(_all(spark, root).live_with_profile("feed_json", "mixed_listing"))
 
 
 def next_page_by_body_job(spark, root):
@@ -159,7 +165,7 @@ def next_page_by_body_job(spark, root):
 
 def listing_completeness_job(spark, root):
     return pagination.listing_completeness(
-        _in(spark, root).live_with_profile("search_json", "feed_json", "mixed_listing"))
+        _all(spark, root).live_with_profile("search_json", "feed_json", "mixed_listing"))
 
 
 def filter_domains_job(spark, root):
@@ -260,7 +266,7 @@ def spec_pairs_from_definitions_job(spark, root):
 
 
 def spec_pairs_from_lists_job(spark, root):
-    inp = _in(spark, root)
+    inp = _all(spark, root)
     mixed = cards.spec_pairs_from_lists(cards.markup_of(inp.live_with_profile("mixed_listing")), "mixed_listing")
     tracking = cards.spec_pairs_from_lists(cards.markup_of(inp.live_with_profile("tracking_attrs")),
                                            "tracking_attrs")
@@ -277,7 +283,7 @@ def menu_from_nested_lists_job(spark, root):
 
 
 def next_page_by_link_job(spark, root):
-    inp = _in(spark, root)
+    inp = _all(spark, root)
     parts = [links.next_page_by_link(cards.markup_of(inp.live_with_profile(layout)), layout)
              for layout in ("data_attrs", "microdata", "mixed_listing")]
     return parts[0].unionByName(parts[1]).unionByName(parts[2])
@@ -322,7 +328,7 @@ def catalog_mixed_shop_job(spark, root):
 
 
 def split_rejects_job(spark, root):
-    return full.union_catalogs(full.shop_catalogs(_in(spark, root))).rejects
+    return full.union_catalogs(full.shop_catalogs(_all(spark, root))).rejects
 
 
 def reject_counts_job(spark, root):
@@ -330,7 +336,7 @@ def reject_counts_job(spark, root):
 
 
 def conform_products_job(spark, root):
-    parts = full.union_catalogs(full.shop_catalogs(_in(spark, root)))
+    parts = full.union_catalogs(full.shop_catalogs(_all(spark, root)))
     return conform.conform_products(parts.products, as_of_literal())
 
 
@@ -341,13 +347,14 @@ def assign_image_paths_job(spark, root):
 
 def build_catalog_full_job(spark, root):
     """Nightly full build: catalog table partitioned by site, rejects beside it."""
-    cat = full.build_catalog(_in(spark, root))
+    cat = full.build_catalog(_all(spark, root))
+    products = snapshot(spark, cat.products.select(*CATALOG_COLUMNS), "catalog", partition_by=("site",))
     snapshot(spark, cat.rejects, "catalog_rejects", partition_by=("site",))
-    return snapshot(spark, cat.products.select(*CATALOG_COLUMNS), "catalog", partition_by=("site",))
+    return products
 
 
 def count_products_job(spark, root):
-    cat = full.build_catalog(_in(spark, root)).products
+    cat = full.build_catalog(_all(spark, root)).products
     return cat.groupBy("site", "category").agg(
         F.count(F.lit(1)).alias("products"),
         F.count(F.when(~F.col("specs").isin("", "{}"), True)).alias("with_specs"),
@@ -355,20 +362,20 @@ def count_products_job(spark, root):
 
 
 def refresh_catalog_prices_job(spark, root):
-    out = full.refresh_catalog_prices(_in(spark, root))
+    out = full.refresh_catalog_prices(_all(spark, root))
     return snapshot(spark, out, "stored_products_refreshed", partition_by=("site",))
 
 
 def insert_new_products_job(spark, root):
     from shelfline.sinks.catalog import insert_new_products
-    inp = _in(spark, root)
+    inp = _all(spark, root)
     new = full.build_catalog(inp).products
     return insert_new_products(spark, inp.table("stored_products"), new, as_of_literal())
 
 
 def append_products_job(spark, root):
     from shelfline.sinks.catalog import append_products
-    inp = _in(spark, root)
+    inp = _all(spark, root)
     new = full.build_catalog(inp).products
     return append_products(spark, inp.table("stored_products"), new, as_of_literal())
 
@@ -377,61 +384,61 @@ def append_products_job(spark, root):
 
 def union_sites_job(spark, root):
     """All card rows of every extraction job, by column name, duplicates kept."""
-    return shops.union_sites(shops.card_frames(_in(spark, root)))
+    return shops.union_sites(shops.card_frames(_all(spark, root)))
 
 
 def sanitize_text_job(spark, root):
-    inp = _in(spark, root)
+    inp = _all(spark, root)
     rows = shops.union_sites(shops.card_frames(inp))
     return crossshop.sanitize_text(rows, inp.shops.select("site", "layout"))
 
 
 def distinct_products_estimate_job(spark, root):
-    return crossshop.distinct_products_estimate(shops.union_sites(shops.card_frames(_in(spark, root))))
+    return crossshop.distinct_products_estimate(shops.union_sites(shops.card_frames(_all(spark, root))))
 
 
 def attach_context_job(spark, root):
-    return crossshop.attach_context(_in(spark, root))
+    return crossshop.attach_context(_all(spark, root))
 
 
 def first_seen_job(spark, root):
-    return crossshop.first_seen(_in(spark, root))
+    return crossshop.first_seen(_all(spark, root))
 
 
 def derive_brands_job(spark, root):
-    return crossshop.derive_brands(_in(spark, root))
+    return crossshop.derive_brands(_all(spark, root))
 
 
 def derive_identifiers_job(spark, root):
-    return crossshop.derive_identifiers(_in(spark, root))
+    return crossshop.derive_identifiers(_all(spark, root))
 
 
 def clean_discount_labels_job(spark, root):
-    return crossshop.clean_discount_labels(_in(spark, root))
+    return crossshop.clean_discount_labels(_all(spark, root))
 
 
 def classify_payloads_job(spark, root):
-    return crossshop.classify_payloads(_in(spark, root))
+    return crossshop.classify_payloads(_all(spark, root))
 
 
 def split_breadcrumbs_job(spark, root):
-    return crossshop.split_breadcrumbs(_in(spark, root))
+    return crossshop.split_breadcrumbs(_all(spark, root))
 
 
 def cumulative_paths_job(spark, root):
-    return crossshop.cumulative_paths(_in(spark, root))
+    return crossshop.cumulative_paths(_all(spark, root))
 
 
 def collect_specs_job(spark, root):
-    return crossshop.collect_specs(_in(spark, root))
+    return crossshop.collect_specs(_all(spark, root))
 
 
 def spec_key_counts_job(spark, root):
-    return crossshop.spec_key_counts(_in(spark, root))
+    return crossshop.spec_key_counts(_all(spark, root))
 
 
 def attach_details_job(spark, root):
-    return crossshop.attach_details(_in(spark, root))
+    return crossshop.attach_details(_all(spark, root))
 
 
 def unseen_links_job(spark, root):
@@ -440,13 +447,13 @@ def unseen_links_job(spark, root):
 
 def widen_specs_job(spark, root):
     """Built catalog rows with one specs_<key> column per spec key (at most 500)."""
-    cat = full.build_catalog(_in(spark, root)).products
+    cat = full.build_catalog(_all(spark, root)).products
     return crossshop.widen_specs(cat)
 
 
 def merge_spec_columns_job(spark, root):
     """Stored catalog with the spec columns of the built catalog added; unmatched rows get null."""
-    inp = _in(spark, root)
+    inp = _all(spark, root)
     wide = crossshop.widen_specs(full.build_catalog(inp).products)
     spec_cols = [c for c in wide.columns if c.startswith("specs_")]
     stored = inp.table("stored_products")
@@ -464,7 +471,7 @@ def _fresh_dir(spark, name: str) -> str:
 def write_images_job(spark, root):
     """Store every missing image's bytes under a fresh image root; one status row per file."""
     from shelfline.sinks.images import write_images
-    inp = _in(spark, root)
+    inp = _all(spark, root)
     manifest = catalog_table.missing_images(inp.table("stored_products"), inp.table("image_store"))
     statuses = write_images(manifest, inp.live(), _fresh_dir(spark, "image_root"))
     return snapshot(spark, statuses, "image_write_status")
@@ -496,14 +503,14 @@ def daily_capture_ingest_job(spark, root):
 def reachable_pages_job(spark, root):
     """Requests reachable from the menu pages, with depth and whether they were captured."""
     from shelfline.plans.graph import reachable_pages
-    return reachable_pages(_in(spark, root))
+    return reachable_pages(_all(spark, root))
 
 
 def single_listing_run_job(spark, root):
     """Every menu-named listing run on its own: its first page and all following pages,
     products without menu context; one row per product (first sighting)."""
     from shelfline.plans.graph import follow_listings, listing_runs, listing_starts
-    inp = _in(spark, root)
+    inp = _all(spark, root)
     layouts = sorted({p.layout for p in inp.profiles.values()})
     starts = listing_starts(inp, layouts[0])
     for layout in layouts[1:]:

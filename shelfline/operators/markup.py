@@ -259,10 +259,6 @@ def html_elements(pages: DataFrame, id_col: str = "request_id", html_col: str =
     """
     src = pages.select(F.col(id_col).cast("string").alias("request_id"), F.col(html_col).alias("html"))
     out = src.mapInArrow(_element_batches, ELEMENTS_SCHEMA)
-    # Hash-partition by page once: every later group, window and join of a
-    # job is keyed by request_id and then runs without another shuffle.
-    parts = int(pages.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    out = out.repartition(parts, "request_id")
     return out.persist() if persist else out
 
 
@@ -463,9 +459,9 @@ def extract_records(elements: DataFrame, container: Sequence | Sel | None, field
     Containers and field candidates are read in one pass: each candidate
     finds its container from its own ancestor list (the nearest ancestor
     matching the container chain), and one aggregation per (request_id,
-    container) folds all fields and the container's own columns.  With the
-    element table hash-partitioned by request_id, neither the aggregation nor
-    the position window shuffles again.
+    container) folds all fields and the container's own columns.  Only the
+    filtered candidate rows are shuffled (by page), never the whole element
+    table.
     """
     flags = {f.name: chain_at(f.chain) for f in fields}
     any_field = F.lit(False)

@@ -35,14 +35,18 @@ def reject_reason(rules: Sequence[str] = ALL_RULES, url: str = "url", price: str
 
 
 def split_rejects(cards: DataFrame, operator: str, rules: Sequence[str] = ALL_RULES,
-                  raw_price: str = "raw_price") -> tuple[DataFrame, DataFrame]:
+                  raw_price: str = "raw_price", persist: bool = False) -> tuple[DataFrame, DataFrame]:
     """(kept cards, rejects) of one extraction job's rows.
 
     ``rejects`` has site, request_id, pos, operator, reason and raw (the raw
     price text for ``bad_price``).  The two outputs are complementary filters
     of one tagged frame, so nothing can fall between them.
     """
+    # both outputs are read from one tagged frame; with ``persist`` a job that
+    # writes kept rows and rejects extracts the cards only once
     tagged = cards.withColumn("_reason", reject_reason(rules))
+    if persist:
+        tagged = tagged.persist()
     kept = tagged.filter(F.col("_reason").isNull()).drop("_reason")
     raw = F.col(raw_price) if raw_price in cards.columns else F.lit(None).cast("string")
     pos = F.col("position") if "position" in cards.columns else F.lit(0)

@@ -57,7 +57,7 @@ def search_json_catalog(inputs: Inputs, detail: bool = True, pages: DataFrame |
     joined to the specifications of its product detail capture."""
     live = inputs.live_with_profile("search_json")
     cards = _only(listings.products_from_search_hits(live), pages)
-    kept, rejects = split_rejects(cards, "products_from_search_hits")
+    kept, rejects = split_rejects(cards, "products_from_search_hits", persist=inputs.shared)
     first = first_by(kept, ["site", "url"], ["seq", "position"])
     if not detail:
         return ShopCatalog(_project(first), rejects)
@@ -85,7 +85,7 @@ def feed_json_catalog(inputs: Inputs, pages: DataFrame | None = None, context: b
     if not context:
         links = links.limit(0)
     cards = _only(listings.products_from_feed(live), pages).drop("category", "sub_category")
-    kept, rejects = split_rejects(cards, "products_from_feed")
+    kept, rejects = split_rejects(cards, "products_from_feed", persist=inputs.shared)
     first = first_by(kept, ["site", "url"], ["seq", "position"])
     ctx = first.withColumn("listing_url", strip_query("page_url")).join(links, "listing_url", "left")
     out = ctx.withColumn("category", sanitize("category")).withColumn("sub_category", sanitize("sub_category"))
@@ -106,7 +106,7 @@ def data_attrs_catalog(inputs: Inputs, pages: DataFrame | None = None) -> ShopCa
     live = inputs.live_with_profile("data_attrs")
     mk = cards.markup_of(live)
     rows = _only(cards.products_from_data_attrs(mk), pages).withColumn("sub_category", F.lit(None).cast("string"))
-    kept, rejects = split_rejects(rows, "products_from_data_attrs")
+    kept, rejects = split_rejects(rows, "products_from_data_attrs", persist=inputs.shared)
     first = first_by(kept, ["site", "url"], ["seq", "position"])
     joined = first.join(data_attrs_details(mk), first["url"] == F.col("detail_url"), "inner")
     return ShopCatalog(_project(joined, ("source_id", "id_winner_unit", "title")), rejects)
@@ -128,7 +128,7 @@ def microdata_catalog(inputs: Inputs, pages: DataFrame | None = None, context: b
     live = inputs.live_with_profile("microdata")
     mk = cards.markup_of(live)
     rows = _only(cards.products_from_microdata(mk), pages)
-    kept, rejects = split_rejects(rows, "products_from_microdata")
+    kept, rejects = split_rejects(rows, "products_from_microdata", persist=inputs.shared)
     first = first_by(kept, ["site", "url"], ["seq", "position"])
     menu = menus.menu_from_nested_lists(mk)
     out = listing_context(first, menu if context else menu.limit(0))
@@ -153,7 +153,7 @@ def tracking_catalog(inputs: Inputs, pages: DataFrame | None = None, context: bo
     rows = cards.products_from_tracking_attrs(mk)
     kept_pages = tracking_kept_pages(mk).select("request_id")
     rows = rows.join(kept_pages, "request_id", "left_semi")
-    kept, rejects = split_rejects(rows, "products_from_tracking_attrs")
+    kept, rejects = split_rejects(rows, "products_from_tracking_attrs", persist=inputs.shared)
     first = first_by(kept, ["site", "url"], ["seq", "position"])
     first = first.withColumn("found_on", strip_query("page_url"))
     menu = menus.menu_from_popups(mk)
@@ -202,7 +202,7 @@ def mixed_catalog(inputs: Inputs, pages: DataFrame | None = None) -> ShopCatalog
     rejected = []
     kept_parts = []
     for op in ("listing_from_json", "listing_from_boxes", "listing_from_slides"):
-        k, r = split_rejects(listed.filter(F.col("operator") == op), op, rules=("no_url",))
+        k, r = split_rejects(listed.filter(F.col("operator") == op), op, rules=("no_url",), persist=inputs.shared)
         kept_parts.append(k)
         rejected.append(r)
     kept = kept_parts[0].unionByName(kept_parts[1]).unionByName(kept_parts[2])
@@ -214,7 +214,7 @@ def mixed_catalog(inputs: Inputs, pages: DataFrame | None = None) -> ShopCatalog
         "url", F.col("image_url").alias("listing_image"), "found_on")
     details = cards.detail_from_breadcrumb_page(mk)
     kept_d, rej_d = split_rejects(details.withColumn("position", F.lit(0)), "detail_from_breadcrumb_page",
-                                  rules=("bad_price", "no_name"))
+                                  rules=("bad_price", "no_name"), persist=inputs.shared)
     rejected.append(rej_d)
     newest = last_by(kept_d, ["url"], ["seq"])
     pairs = cards.spec_pairs_from_lists(mk, "mixed_listing")

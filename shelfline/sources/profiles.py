@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfline.sources.captures import latest_captures
-from shelfline.sources.tables import bounded_broadcast, read_table
+from shelfline.sources.tables import read_table
 
 MAX_PROFILES = 10_000
 
@@ -39,10 +39,16 @@ class Profile:
 class Inputs:
     """Lazily opened tables of one tables folder, shared by the steps of a job."""
 
-    def __init__(self, spark: SparkSession, root: str, captures: DataFrame | None = None):
+    def __init__(self, spark: SparkSession, root: str, captures: DataFrame | None = None,
+                 shared: bool = False):
+        """``shared=True`` is for jobs that read every shop: the live captures are
+        then computed once (one scan, one shuffle) and persisted for all shops.
+        Single-shop jobs leave it off, so the shop filter reaches the Parquet scan
+        before the shuffle."""
         self.spark = spark
         self.root = root
         self._captures = captures
+        self.shared = shared
 
     def table(self, name: str) -> DataFrame:
         return read_table(self.spark, self.root, name)
@@ -66,15 +72,24 @@ class Inputs:
     def shops_of(self, *layouts: str) -> DataFrame:
         """The shops rows of these layouts, marked for broadcast (size checked)."""
         df = self.shops.filter(F.col("layout").isin(list(layouts))) if layouts else self.shops
-        return bounded_broadcast(df, MAX_PROFILES)
+        # the profiles were loaded with a row bound, which proves the size
+        return F.broadcast(df) if len(self.profiles) <= MAX_PROFILES else df
 
     @cached_property
     def captures(self) -> DataFrame:
         """The captures table (or the frame given instead, e.g. the captures received so far)."""
         return self._captures if self._captures is not None else self.table("captures")
 
+    @cached_property
+    def live_all(self) -> DataFrame:
+        """Live captures of every shop, computed once and persisted."""
+        return latest_captures(self.captures).persist()
+
     def live(self, *layouts: str) -> DataFrame:
         """Live captures (newest successful fetch per request) of the shops of these layouts."""
+        if self.shared:
+            live = self.live_all
+            return live.filter(F.col("site").isin(self.sites(*layouts))) if layouts else live
         caps = self.captures
         if layouts:
             caps = caps.filter(F.col("site").isin(self.sites(*layouts)))
