@@ -56,6 +56,8 @@ def listing_completeness(live: DataFrame) -> DataFrame:
         "site", strip_query("url").alias("listing"), variant_int("j.CurrentPage").alias("page"),
         variant_int("j.MaxPage").alias("count"))
     rows = search.unionByName(feed).unionByName(mixed)
+    # pages whose page number or page count is unreadable are ignored
+    rows = rows.filter(F.col("page").isNotNull() & F.col("count").isNotNull())
     per = rows.groupBy("site", "listing").agg(
         F.max("count").alias("pages_expected"),
         F.array_distinct(F.collect_list("page")).alias("captured"))

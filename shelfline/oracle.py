@@ -21,6 +21,14 @@ SQL_FILES = {
     "pick_price_tokens": ("shelfline.operators", "sql/pick_price_tokens.sql"),
     "unmatched_price_updates": ("shelfline.operators", "sql/unmatched_price_updates.sql"),
     "refresh_prices": ("shelfline.operators", "sql/refresh_prices.sql"),
+    "filter_domains": ("shelfline.operators", "sql/filter_domains.sql"),
+    "spec_pairs_from_json": ("shelfline.operators", "sql/spec_pairs_from_json.sql"),
+    "specs_from_highlights": ("shelfline.operators", "sql/specs_from_highlights.sql"),
+    "section_links": ("shelfline.operators", "sql/section_links.sql"),
+    "menu_leaf_links": ("shelfline.operators", "sql/menu_leaf_links.sql"),
+    "apply_sale_prices": ("shelfline.operators", "sql/apply_sale_prices.sql"),
+    "next_page_by_counter": ("shelfline.operators", "sql/next_page_by_counter.sql"),
+    "listing_completeness": ("shelfline.operators", "sql/listing_completeness.sql"),
 }
 
 
