@@ -50,7 +50,7 @@ def seed_requests_job(spark, root):
 def read_seed_list_job(spark, root):
     """Distinct listing URLs of the seed file, for every shop."""
     inp = _in(spark, root)
-    return seeds.read_seed_list(inp.table("seed_lines"), inp.shops)
+    return seeds.read_seed_list(inp.table("seed_lines"), inp.shops_of())
 
 
 # ---------------------------------------------------------------- stored catalog
@@ -78,13 +78,13 @@ def broken_images_job(spark, root):
 def refresh_prices_job(spark, root):
     """Stored catalog with price updates applied, written as a new snapshot."""
     inp = _in(spark, root)
-    out = catalog_table.refresh_prices(inp.table("stored_products"), inp.table("price_updates"), inp.shops)
+    out = catalog_table.refresh_prices(inp.table("stored_products"), inp.table("price_updates"), inp.shops_of())
     return snapshot(spark, out, "stored_products_refreshed", partition_by=("site",))
 
 
 def unmatched_price_updates_job(spark, root):
     inp = _in(spark, root)
-    return catalog_table.unmatched_price_updates(inp.table("price_updates"), inp.table("stored_products"), inp.shops)
+    return catalog_table.unmatched_price_updates(inp.table("price_updates"), inp.table("stored_products"), inp.shops_of())
 
 
 def normalize_prices_job(spark, root):
@@ -170,7 +170,7 @@ def listing_completeness_job(spark, root):
 
 def filter_domains_job(spark, root):
     inp = _in(spark, root)
-    return links.filter_domains(inp.captures, inp.shops)
+    return links.filter_domains(inp.captures, inp.shops_of())
 
 
 # ---------------------------------------------------------------- HTML pages
@@ -483,7 +483,7 @@ def price_update_stream_job(spark, root):
     from shelfline.streaming.prices import price_update_stream
     inp = _in(spark, root)
     return price_update_stream(spark, inp.table("stored_products"), table_path(root, "price_updates"),
-                               inp.shops, _fresh_dir(spark, "price_stream"))
+                               inp.shops_of(), _fresh_dir(spark, "price_stream"))
 
 
 def first_seen_stream_job(spark, root):

@@ -1,0 +1,74 @@
+"""Writers and streams on small made-up inputs: image files, the nightly ingest, first sightings."""
+
+from __future__ import annotations
+
+import os
+import tempfile
+
+import pytest
+from pyspark.sql import functions as F
+
+from shelfline import jobs
+from shelfline.sinks.images import inside_root, write_images
+from shelfline.sources.profiles import Inputs
+from shelfline.streaming.ingest import daily_capture_ingest
+from shelfline.streaming.sightings import first_seen_stream
+from tests.shop_tables import write_tables
+
+
+@pytest.fixture(scope="module")
+def root():
+    return write_tables(tempfile.mkdtemp(prefix="shop-tables-"))
+
+
+def test_inside_root():
+    assert inside_root("images/a/b.jpg")
+    assert not inside_root("../x.jpg") and not inside_root("/etc/x") and not inside_root("images/../../x")
+    assert not inside_root("")
+
+
+def test_write_images(spark):
+    # made-up image bytes and paths for the test
+    live = spark.createDataFrame([
+        ("https://img/a.jpg", 200, bytearray(b"\xff\xd8abc"), 2),
+        ("https://img/a.jpg", 200, bytearray(b"\xff\xd8old"), 1),
+        ("https://img/c.jpg", 200, bytearray(b"cc"), 3),
+    ], "url string, status int, content binary, seq long")
+    manifest = spark.createDataFrame([
+        ("images/s1/A.jpg", "s1", "https://img/a.jpg"),
+        ("images/s1/B.jpg", "s1", "https://img/missing.jpg"),
+        ("../outside.jpg", "s1", "https://img/c.jpg"),
+    ], "path string, site string, image_url string")
+    out_root = tempfile.mkdtemp(prefix="images-")
+    rows = {r.path: (r.status, r.length) for r in write_images(manifest, live, out_root).collect()}
+    assert rows == {"images/s1/A.jpg": ("written", 5), "images/s1/B.jpg": ("not_captured", None),
+                    "../outside.jpg": ("refused", None)}
+    with open(os.path.join(out_root, "images/s1/A.jpg"), "rb") as fh:
+        assert fh.read() == b"\xff\xd8abc"
+    assert not os.path.exists(os.path.join(out_root, "..", "outside.jpg"))
+
+
+def test_ingest_restart_adds_nothing(spark, root):
+    # the made-up folder has no stored catalog yet: an empty one is written first
+    stored_path = os.path.join(root, "stored_products.parquet")
+    if not os.path.exists(stored_path):
+        from shelfline.sources.schemas import STORED_PRODUCTS
+        spark.createDataFrame([], STORED_PRODUCTS).coalesce(1).write.parquet(stored_path)
+    state = tempfile.mkdtemp(prefix="ingest-")
+    first = daily_capture_ingest(spark, root, state)
+    expected = {(r.site, r.url) for r in jobs.build_catalog_full_job(spark, root).collect()}
+    got = [(r.site, r.url) for r in first.collect()]
+    assert sorted(got) == sorted(expected) and len(got) == len(set(got))
+    again = daily_capture_ingest(spark, root, state)
+    assert again.count() == first.count()
+
+
+def test_first_seen_stream_keeps_each_url_once(spark, root):
+    out = tempfile.mkdtemp(prefix="sightings-")
+    shops = Inputs(spark, root).shops
+    rows = first_seen_stream(spark, os.path.join(root, "captures.parquet"), shops, out).collect()
+    keys = [(r.site, r.url) for r in rows]
+    assert len(keys) == len(set(keys))
+    # the earliest card of a product listed twice is the one kept
+    sku1 = [r for r in rows if r.url.endswith("/SKU1/p/")]
+    assert len(sku1) == 1 and sku1[0].position == 0
