@@ -235,7 +235,7 @@ def products_from_microdata_job(spark, root):
 def products_from_tracking_attrs_job(spark, root):
     mk = cards.tracking_markup(_in(spark, root).live_with_profile("tracking_attrs"))
     return cards.products_from_tracking_attrs(mk).select(
-        "request_id", "position", "url", "name", "brand_name", "ean", "price", "old_price", "discount",
+        "request_id", "position", "url", "ean", "name", "brand_name", "price", "old_price", "discount",
         "image_url", "currency")
 
 

@@ -243,7 +243,7 @@ CARD_JOB_COLUMNS = {
                                  "currency"],
     "products_from_microdata": ["request_id", "position", "url", "ean", "name", "brand_name", "price", "old_price",
                                 "discount", "image_url", "currency", "specs"],
-    "products_from_tracking_attrs": ["request_id", "position", "url", "name", "brand_name", "ean", "price",
+    "products_from_tracking_attrs": ["request_id", "position", "url", "ean", "name", "brand_name", "price",
                                      "old_price", "discount", "image_url", "currency"],
     "products_from_feed": ["request_id", "position", "url", "ean", "name", "brand_name", "price", "old_price",
                            "discount", "image_url", "found_on", "specs", "currency"],
