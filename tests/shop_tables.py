@@ -62,7 +62,7 @@ def captures_rows():
             hit("SKU4", 49.9, "39.92"),
         ]), referer=d),
         capture(2, "dukan", SEARCH_URL, search_page(2, [hit("SKU1", "90.00")]), method="POST",
-                req_body=json.dumps({"category": ["kitchen"], "limit": "50", "page": "2"}), referer=d),
+                req_body=json.dumps({"category": ["kitchen"], "limit": "50", "page": "2"}), referer=d + "en-sa/kitchen"),
         capture(3, "dukan", api + "/product/SKU1?shippingCountryCode=SA", json.dumps({"product": {
             "sku": "SKU1", "specifications": [{"name": "b", "value": "2"}, {"name": "a", "value": "1"},
                                               {"name": "a", "value": "3"}, {"name": "Größe", "value": "groß"}]}})),
