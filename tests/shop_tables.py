@@ -20,6 +20,12 @@ SHOPS = [
      "https://img.wahat-cdn.example.net", ["en-sa"], 40, False),
     ("sawaq", "data_attrs", "https://www.sawaq.example.com/", "https://api.sawaq.example.com",
      "https://img.sawaq-cdn.example.net", ["en-sa"], 30, False),
+    ("burj", "microdata", "https://www.burj.example.com/", "https://api.burj.example.com",
+     "https://img.burj-cdn.example.net", ["en-sa"], 24, False),
+    ("manar", "tracking_attrs", "https://www.manar.example.com/", "https://api.manar.example.com",
+     "https://img.manar-cdn.example.net", ["en-sa"], 2, False),
+    ("rayyan", "mixed_listing", "https://www.rayyan.example.com/", "https://api.rayyan.example.com",
+     "https://img.rayyan-cdn.example.net", ["en-sa"], 30, True),
 ]
 
 
@@ -105,6 +111,116 @@ def captures_rows():
         capture(21, "sawaq", s + "en-sa/one/i/", spec),
     ]
     rows.append(dict(rows[-1]))          # an identical repeated row
+    rows += html_shop_rows()
+    return rows
+
+
+BURJ_LISTING = "https://www.burj.example.com/en-sa/tablets.html"
+MANAR_LISTING = "https://www.manar.example.com/en-sa/kettles"
+RAYYAN = "https://www.rayyan.example.com/"
+
+
+def micro_card(url, name, price, before=None, label=None, qid="31", img="https://img/t.jpg"):
+    meta = f'<meta itemprop="price" content="{price}">' if price is not None else ""
+    old = f'<span class="beforeprice">{before}</span>' if before else ""
+    lab = f'<div class="save-percent-container"><label>{label}</label></div>' if label else ""
+    return (f'<div class="product-item col"><span class="front margin-image"><img src="{img}"></span>'
+            f'<span class="product-name"><a href="{url}">{name}</a></span>{meta}{old}{lab}'
+            f'<button class="button mt-tooltip show-quickview" data-id="{qid}">View</button></div>')
+
+
+def track_card(url, title, brand, pid, price_html):
+    # made-up click-tracking text for the test
+    onclick = f"dataLayer.push({{'event':'productClick','brand'   : '{brand}','id'      : '{pid}'}})"
+    return (f'<li class="item"><a class="product-image" href="{url}">'
+            f'<img id="product-collection-image-{pid}" data-src="https://img/{pid}.jpg"></a>'
+            f'<h3 class="product-name"><a title="{title}" onclick="{onclick}">{title}</a></h3>{price_html}</li>')
+
+
+def box(link, img, now, was, save):
+    return (f'<div class="productbox"><a href="javascript:track.productClick(\'{link}\', \'list\')">'
+            f'<span class="productimg"><img class="searchlist_img" src="{img}"></span></a>'
+            f'<div class="price-now">{now}</div><div class="price-was">{was}</div>'
+            f'<div class="saveText"><span>{save}</span></div></div>')
+
+
+def detail(model, brand, title, crumbs, now, was, save, img, specs):
+    crumb = "".join(f'<span><a href="#">{c}</a></span>' for c in crumbs)
+    spec = "".join(f'<ul><li class="value">{k}</li><li>:</li><li> {v} </li></ul>' for k, v in specs)
+    return (f'<html><body><ul><li class="modelno">{model}</li></ul><div id="pageTitle"><span><span>{brand}</span>'
+            f'<span>{title}</span></span></div><div id="siteMapPath">{crumb}</div><div class="newpricebox"><ul>'
+            f'<li class="price2">{now}</li><li class="oldprice2">{was}</li></ul></div>'
+            f'<div class="saveText"><span>{save}</span></div><img id="mainImagePreview" src="{img}">'
+            f'<div id="FullSpec">{spec}</div></body></html>')
+
+
+def html_shop_rows():
+    b = "https://www.burj.example.com/"
+    menu = ('<html><body><nav><ul><li class="level0 nav-1 parent parent-sub"><a><span> Computers </span></a><ul>'
+            '<li class="level1 groups item"><a><span>Small Appliances</span></a><div class="groups-wrapper"><ul>'
+            f'<li class="level2 first"><a href="{b}en-sa/all.html">All</a></li>'
+            f'<li class="level2"><a href="{BURJ_LISTING}"> Tablets </a></li></ul></div></li></ul></li></ul></nav>'
+            '</body></html>')
+    p1 = b + "en-sa/acme-tab-31.html"
+    page1 = ('<html><body><div class="products">'
+             + micro_card(p1, "Acme Tab's X", "512.250", "SAR 3,192.85", "-24%")
+             + micro_card(b + "en-sa/no-price.html", "No Price", None, qid="32")
+             + f'</div><a class="next i-next" href="{BURJ_LISTING}?p=2">Next</a></body></html>')
+    page2 = ('<html><body><div class="products">' + micro_card(p1, "Acme Tab's X", "400.000", qid="31")
+             + '</div></body></html>')
+    rows = [capture(30, "burj", b + "en-sa/menu/computers", menu, referer=b),
+            capture(31, "burj", BURJ_LISTING, page1, referer=b + "en-sa/menu/computers"),
+            capture(32, "burj", BURJ_LISTING + "?p=2", page2, referer=BURJ_LISTING)]
+
+    m = "https://www.manar.example.com/"
+    menu = ('<html><body><div id="menu3"><a href="#"> Kitchen </a></div><div id="custommenu"><div id="popup3">'
+            f'<a class="menu-desktop__link level1" href="{MANAR_LISTING}"> Kettles </a>'
+            '<a class="menu-desktop__link level2" href="#">x</a></div></div></body></html>')
+    k1, k2, k3 = (m + f"en-sa/kettle-{i}.html" for i in (1, 2, 3))
+    page1 = ('<html><body><ul class="products-grid">'
+             + track_card(k1, "Kettle's One", "Acme", "M1", '<span itemprop="price" content="152.60"></span>')
+             + track_card(k2, "Kettle Two", "Non Branded", "M2",
+                          '<span id="product-price-2"><span>48</span> <span>SR</span></span>'
+                          '<span id="old-price-2"><span>60</span></span>'
+                          '<span class="gift-summary__icon-amount"><span>Save 20%</span> </span>')
+             + '</ul></body></html>')
+    # page 2 starts with a card already shown on page 1: it and every later page are cut
+    page2 = json.dumps({"listing": '<ul class="products-grid">'
+                        + track_card(k1, "Kettle's One", "Acme", "M1", '<span itemprop="price" content="1"></span>')
+                        + track_card(k3, "Kettle Three", "Acme", "M3", '<span itemprop="price" content="9"></span>')
+                        + "</ul>", "count": 2})
+    page3 = json.dumps({"listing": '<ul class="products-grid">'
+                        + track_card(m + "en-sa/kettle-4.html", "Kettle Four", "Acme", "M4",
+                                     '<span itemprop="price" content="9"></span>') + "</ul>"})
+    rows += [capture(40, "manar", m + "en-sa/menu/kitchen", menu, referer=m),
+             capture(41, "manar", MANAR_LISTING, page1, referer=m + "en-sa/menu/kitchen"),
+             capture(42, "manar", MANAR_LISTING + "?is_ajax=1&p=2&is_scroll=1", page2, referer=MANAR_LISTING),
+             capture(43, "manar", MANAR_LISTING + "?is_ajax=1&p=3&is_scroll=1", page3, referer=MANAR_LISTING)]
+
+    r = RAYYAN
+    menu = json.dumps({"Categories": [{"Columns": [{"Families": [
+        {"Link": "/en/kitchen/products/kettles-100", "SubFamilies": []},
+        {"Link": "/en/p/deal-150000", "SubFamilies": None},
+        {"Link": "/en/c/clearance-5001"}]}]}]})
+    listing_url = r + "en/kitchen/products/CategoryProducts/kettles-100"
+    listing = ('<html><body><div class="results">'
+               + box("/en/p/kettle-1", "https://img/k1.jpg", "1,299.50 SR", "1,499 SR", "13%")
+               + box("/en/p/kettle-2", "", "50 SR", "50 SR", "")
+               + "</div></body></html>")
+    rows += [
+        capture(50, "rayyan", "https://api.rayyan.example.com/menu?lang=en", menu, referer=r),
+        capture(51, "rayyan", listing_url, listing, referer="https://api.rayyan.example.com/menu?lang=en"),
+        capture(52, "rayyan", r + "en/p/kettle-1", detail(
+            "Model No : MX-1 | RA1", "Acme", "Acme Kettle's 1", ["Home", "Kitchen", "Kettles", "Electric"],
+            "1,299.50 SR", "1,499 SR", "13%", "https://img/k1_big.jpg", [("Color", "Red"), ("Size", "1 L"),
+                                                                          ("Color", "Blue")]), referer=listing_url),
+        capture(53, "rayyan", r + "en/p/kettle-2", detail(
+            "Model No : MX-2", "Plain", "Plain Kettle", ["Home", "Kitchen"], "50 SR", "", "",
+            "https://img/k2_big.jpg", []), referer=listing_url),
+        capture(54, "rayyan", r + "en/p/deal-150000", detail(
+            "Model No : MX-3", "Deal", "Deal Kettle", ["Home", "Deals"], "free", "", "", "https://img/d.jpg", []),
+            referer="https://api.rayyan.example.com/menu?lang=en"),
+    ]
     return rows
 
 
