@@ -2,22 +2,20 @@
 
 ``tables_dir`` is a folder holding the input tables as ``<name>.parquet``
 (captures, shops, stored_products, price_updates, image_store, seed_lines).
-Each function returns the job's result as a DataFrame; jobs whose contract
+Each function returns the job's result as a DataFrame; jobs whose work
 includes writing (snapshots, catalog tables, files) write under the
 session's checkpoint folder and return what they wrote, read back.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
-from shelfline.functions.text import sanitize, strip_bare_tags, tracked_brand, tracked_id, first_word, utrim
-from shelfline.functions.urls import absolutize, page_number, strip_query
+from shelfline.functions.text import utrim
 from shelfline.operators import (cards, catalog_table, conform, links, listings, markup, menus, pagination,
-                                 payloads, rejects, seeds, specs)
+                                 rejects, seeds, specs)
 from shelfline.operators.catalog_table import as_of_literal
-from shelfline.operators.ordering import first_by
 from shelfline.plans import crossshop, full, shops
 from shelfline.sinks.snapshots import snapshot
 from shelfline.sources.captures import latest_captures

@@ -6,7 +6,6 @@ import os
 import tempfile
 
 import pytest
-from pyspark.sql import functions as F
 
 from shelfline import jobs
 from shelfline.sinks.images import inside_root, write_images
