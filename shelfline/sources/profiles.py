@@ -40,7 +40,7 @@ class Inputs:
     """Lazily opened tables of one tables folder, shared by the steps of a job."""
 
     def __init__(self, spark: SparkSession, root: str, captures: DataFrame | None = None,
-                 shared: bool = False):
+                 shared: bool = False, only_sites: list[str] | None = None):
         """``shared=True`` is for jobs that read every shop: the live captures are
         then computed once (one scan, one shuffle) and persisted for all shops.
         Single-shop jobs leave it off, so the shop filter reaches the Parquet scan
@@ -49,13 +49,17 @@ class Inputs:
         self.root = root
         self._captures = captures
         self.shared = shared
+        self.only_sites = None if only_sites is None else set(only_sites)
 
     def table(self, name: str) -> DataFrame:
         return read_table(self.spark, self.root, name)
 
     @cached_property
     def shops(self) -> DataFrame:
-        return self.table("shops")
+        shops = self.table("shops")
+        if self.only_sites is not None:
+            shops = shops.filter(F.col("site").isin(sorted(self.only_sites)))
+        return shops
 
     @cached_property
     def profiles(self) -> dict[str, Profile]:
@@ -64,7 +68,7 @@ class Inputs:
             raise ValueError("the shops table holds more rows than a profile table may")
         return {r.site: Profile(r.site, r.layout, r.base_url, r.api_url, r.cdn_url, r.currency,
                                 tuple(r.locales or ()), r.page_size, bool(r.refresh_supported))
-                for r in rows}
+                for r in rows if self.only_sites is None or r.site in self.only_sites}
 
     def sites(self, *layouts: str) -> list[str]:
         return sorted(p.site for p in self.profiles.values() if not layouts or p.layout in layouts)
