@@ -388,7 +388,7 @@ def union_sites_job(spark, root):
 def sanitize_text_job(spark, root):
     inp = _all(spark, root)
     rows = shops.union_sites(shops.card_frames(inp))
-    return crossshop.sanitize_text(rows, inp.shops.select("site", "layout"))
+    return crossshop.sanitize_text(rows, inp.shops_of().select("site", "layout"))
 
 
 def distinct_products_estimate_job(spark, root):
