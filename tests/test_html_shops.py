@@ -82,3 +82,26 @@ def test_mixed_shop(spark, root):
     boxes = {r["url"]: r for r in _rows(jobs.listing_from_boxes_job(spark, root))}
     two = boxes[RAYYAN + "en/p/kettle-2"]
     assert (two["price"], two["old_price"], two["discount"]) == (Decimal("50.00"), None, None)
+
+
+def test_payload_labels_breadcrumbs_and_derived_fields(spark, root):
+    d = "https://www.dukan.example.com/"
+    labels = {r["request_id"]: r["label"] for r in _rows(jobs.classify_payloads_job(spark, root))}
+    live = {r["url"]: r["request_id"] for r in _rows(jobs.latest_captures_job(spark, root))}
+    assert labels[live[d + "en-sa/kitchen"]] == "search"
+    assert labels[live["https://api.dukan.example.com/product/SKU1?shippingCountryCode=SA"]] == "detail"
+    assert labels[live["https://api.rayyan.example.com/menu?lang=en"]] == "menu"
+    assert labels[live[RAYYAN + "en/kitchen/products/CategoryProducts/kettles-100"]] == "box_listing"
+    assert labels[live[RAYYAN + "en/p/kettle-1"]] == "detail"
+    crumbs = {(r["style"], r["request_id"]): r for r in _rows(jobs.split_breadcrumbs_job(spark, root))}
+    k1 = crumbs[("second_rest", live[RAYYAN + "en/p/kettle-1"])]
+    assert (k1["crumbs"], k1["category"], k1["sub_category"]) == (
+        ["Home", "Kitchen", "Kettles", "Electric"], "Kitchen", "Kettles/Electric")
+    k2 = crumbs[("second_rest", live[RAYYAN + "en/p/kettle-2"])]
+    assert (k2["category"], k2["sub_category"]) == ("Kitchen", None)
+    search = crumbs[("first_last", live[d + "en-sa/kitchen"])]
+    assert (search["category"], search["sub_category"]) == ("Kitchen", "Kettles")
+    brands = {(r["source"], r["brand_name"]) for r in _rows(jobs.derive_brands_job(spark, root))}
+    assert {("name", "Acme"), ("tracking", "Acme"), ("tracking", None), ("name", "Plain")} <= brands
+    ids = {(r["source"], r["ean"]) for r in _rows(jobs.derive_identifiers_job(spark, root))}
+    assert {("tracking", "M1"), ("tracking", "M2"), ("model", "MX-1"), ("model", "MX-2")} <= ids
