@@ -105,3 +105,29 @@ def test_payload_labels_breadcrumbs_and_derived_fields(spark, root):
     assert {("name", "Acme"), ("tracking", "Acme"), ("tracking", None), ("name", "Plain")} <= brands
     ids = {(r["source"], r["ean"]) for r in _rows(jobs.derive_identifiers_job(spark, root))}
     assert {("tracking", "M1"), ("tracking", "M2"), ("model", "MX-1"), ("model", "MX-2")} <= ids
+
+
+def test_context_first_sightings_links_and_counts(spark, root):
+    live = {r["url"]: r["request_id"] for r in _rows(jobs.latest_captures_job(spark, root))}
+    ctx = {r["request_id"]: r for r in _rows(jobs.attach_context_job(spark, root))}
+    page2 = ctx[live[BURJ_LISTING + "?p=2"]]
+    assert (page2["listing_url"], page2["category"], page2["sub_category"], page2["page"]) == (
+        BURJ_LISTING, "Computers", "Small Appliances/Tablets", 2)
+    third = ctx[live[MANAR_LISTING + "?is_ajax=1&p=3&is_scroll=1"]]
+    assert (third["category"], third["page"]) == ("Kitchen", 3)
+    mixed = ctx[live[RAYYAN + "en/kitchen/products/CategoryProducts/kettles-100"]]
+    assert (mixed["category"], mixed["sub_category"], mixed["page"]) == (None, None, 1)
+    seen = {(r["site"], r["url"]): r for r in _rows(jobs.first_seen_job(spark, root))}
+    tab = seen[("burj", "https://www.burj.example.com/en-sa/acme-tab-31.html")]
+    assert (tab["request_id"], tab["position"], tab["category"]) == (live[BURJ_LISTING], 0, "Computers")
+    links = {r["link"]: r["url"] for r in _rows(jobs.unseen_links_job(spark, root))}
+    assert links == {"/en/p/kettle-1": RAYYAN + "en/p/kettle-1", "/en/p/kettle-2": RAYYAN + "en/p/kettle-2",
+                     "/en/p/deal-150000": RAYYAN + "en/p/deal-150000"}
+    counts = {(r["site"], r["operator"], r["reason"]): (r["rejects"], r["pages"])
+              for r in _rows(jobs.reject_counts_job(spark, root))}
+    assert counts[("burj", "products_from_microdata", "bad_price")] == (1, 1)
+    products = {(r["site"], r["category"]): r for r in _rows(jobs.count_products_job(spark, root))}
+    assert products[("manar", "Kitchen")]["products"] == 2
+    assert products[("manar", "Kitchen")]["on_sale"] == 1
+    total = sum(r["products"] for r in products.values())
+    assert total == jobs.build_catalog_full_job(spark, root).count()
