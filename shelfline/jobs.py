@@ -80,6 +80,14 @@ def refresh_prices_job(spark, root):
     return snapshot(spark, out, "stored_products_refreshed", partition_by=("site",))
 
 
+def price_changes_job(spark, root):
+    """Stored products whose price texts the latest price updates change, before and after."""
+    inp = _in(spark, root)
+    stored = inp.table("stored_products")
+    refreshed = catalog_table.refresh_prices(stored, inp.table("price_updates"), inp.shops_of())
+    return catalog_table.price_changes(stored, refreshed)
+
+
 def unmatched_price_updates_job(spark, root):
     inp = _in(spark, root)
     return catalog_table.unmatched_price_updates(inp.table("price_updates"), inp.table("stored_products"), inp.shops_of())

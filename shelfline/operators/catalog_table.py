@@ -150,3 +150,17 @@ def pick_price_tokens(updates: DataFrame) -> DataFrame:
 
 def first_claim(df: DataFrame, key: str, order: list[str]) -> DataFrame:
     return first_by(df, [key], order)
+
+
+def price_changes(stored: DataFrame, refreshed: DataFrame) -> DataFrame:
+    """Stored rows whose price, old price or discount text a refresh changes, before and after."""
+    before = stored.select("row_id", "site", "url", F.col("price").alias("price_before"),
+                           F.col("old_price").alias("old_price_before"), F.col("discount").alias("discount_before"))
+    after = refreshed.select("row_id", F.col("price").alias("price_after"),
+                             F.col("old_price").alias("old_price_after"), F.col("discount").alias("discount_after"))
+    j = before.join(after, "row_id")
+    changed = (~F.col("price_before").eqNullSafe(F.col("price_after"))
+               | ~F.col("old_price_before").eqNullSafe(F.col("old_price_after"))
+               | ~F.col("discount_before").eqNullSafe(F.col("discount_after")))
+    return j.filter(changed).select("row_id", "site", "url", "price_before", "price_after", "old_price_before",
+                                    "old_price_after", "discount_before", "discount_after")

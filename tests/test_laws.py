@@ -78,3 +78,14 @@ def test_unmatched_updates_partition_the_input(spark, tables_root):
     bad = catalog_table.unmatched_price_updates(updates, stored, shops)
     assert bad.select("update_id").distinct().count() == bad.count()
     assert set(r.reason for r in bad.collect()) <= {"bad_price", "unknown_url"}
+
+
+def test_price_changes_are_the_rows_a_refresh_dates(spark, tables_root):
+    root = _root(tables_root)
+    stored, updates, shops = (read_table(spark, root, t) for t in ("stored_products", "price_updates", "shops"))
+    refreshed = catalog_table.refresh_prices(stored, updates, shops, as_of="2031-01-01 00:00:00")
+    changes = catalog_table.price_changes(stored, refreshed)
+    dated = refreshed.filter(F.col("update_date") == as_of_literal("2031-01-01 00:00:00")).select("row_id")
+    assert sorted(r.row_id for r in changes.collect()) == sorted(r.row_id for r in dated.collect())
+    assert changes.filter("price_before = price_after AND old_price_before = old_price_after "
+                          "AND discount_before = discount_after").count() == 0
