@@ -29,6 +29,7 @@ SQL_FILES = {
     "apply_sale_prices": ("shelfline.operators", "sql/apply_sale_prices.sql"),
     "next_page_by_counter": ("shelfline.operators", "sql/next_page_by_counter.sql"),
     "listing_completeness": ("shelfline.operators", "sql/listing_completeness.sql"),
+    "price_changes": ("shelfline.operators", "sql/price_changes.sql"),
 }
 
 
