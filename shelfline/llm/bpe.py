@@ -12,7 +12,6 @@ import base64
 import os
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -20,9 +19,12 @@ import regex
 from pyspark import SparkFiles
 from pyspark.sql import DataFrame
 
-#: White space by the Unicode property, which ``\\s`` of some engines exceeds.
-_SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
-PATTERN = rf"'s|'t|'re|'ve|'m|'ll|'d| ?\p{{L}}+| ?\p{{N}}+| ?[^{_SPACE}\p{{L}}\p{{N}}]+|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]+"
+from shelfline.llm.words import range_hashes, text_chunks
+
+#: The split pattern, which ``piece_starts`` follows; \\s is Unicode white space.
+PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+_SPACE = r"[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]"
+_LETTER, _NUMBER, _WHITE = 1, 2, 3
 #: Pieces encoded in an earlier batch of the same task are looked up; the table starts anew at this size.
 KNOWN_PIECES = 500_000
 MATRIX_CELLS = 1 << 20
@@ -124,34 +126,89 @@ def encode_pieces(pieces: list[bytes], vocab: Vocabulary) -> list[np.ndarray]:
     return out
 
 
+@lru_cache(maxsize=1)
+def character_classes() -> np.ndarray:
+    """Letter, number, white space or other (0), by code point."""
+    points = np.arange(0x110000, dtype="<u4")
+    points[0xD800:0xE000] = 0
+    text, classes = points.tobytes().decode("utf-32-le"), np.zeros(len(points), np.uint8)
+    for value, pattern in ((_LETTER, r"\p{L}+"), (_NUMBER, r"\p{N}+"), (_WHITE, _SPACE + "+")):
+        for run in regex.finditer(pattern, text):
+            classes[run.start() : run.end()] = value
+    return classes
+
+
+def piece_starts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Byte positions where the pieces of texts begin, by the rules of ``PATTERN``.
+
+    A piece is a run of one class.  The last character of white space before
+    other text stands apart, and joins what follows if it is a plain space.
+    """
+    points = np.frombuffer(data.tobytes().decode().encode("utf-32-le"), "<u4")
+    at = np.concatenate([[0], np.cumsum(1 + (points > 0x7F) + (points > 0x7FF).astype(np.int8) + (points > 0xFFFF))])
+    classes = character_classes()[points]
+    edge = np.zeros(len(points) + 1, bool)
+    edge[np.searchsorted(at, offsets)] = True
+    inner = np.flatnonzero((classes[1:] != classes[:-1]) & ~edge[1:-1]) + 1
+    starts = edge.copy()
+    starts[inner] = True
+    after = inner[classes[inner - 1] == _WHITE]
+    starts[after - 1] = True
+    starts[after] = points[after - 1] != 0x20
+    marks = np.flatnonzero((points == 0x27) & starts[:-1])
+    if len(marks):
+        one, two = (np.where(marks + k < len(points), points[np.minimum(marks + k, len(points) - 1)], 0) for k in (1, 2))
+        one = np.where(edge[marks + 1], 0, one)
+        two = np.where(edge[np.minimum(marks + 2, len(points))], 0, two)
+        long = np.isin(one * 128 + two, [ord(x) * 128 + ord(y) for x, y in ("re", "ve", "ll")]) & (one < 128) & (two < 128)
+        short = np.isin(one, [ord(x) for x in "stmd"])
+        ending = short | long
+        starts[marks[ending] + 1] = False
+        starts[marks[ending] + 2 + long[ending]] = True
+    return at[:-1][starts[:-1]]
+
+
 class PieceTable:
-    """Token ids of the pieces seen so far, back to back, with the place of each piece."""
+    """Token ids of the pieces seen so far, found by a 64-bit hash of their bytes."""
 
     def __init__(self, vocab: Vocabulary):
-        self.vocab, self.split = vocab, regex.compile(PATTERN).findall
+        self.vocab = vocab
         self.clear()
 
     def clear(self) -> None:
-        self.place: dict[str, int] = {}
+        self.hashes, self.place = np.empty(0, np.uint64), np.empty(0, np.int64)
         self.ids, self.begin = np.empty(0, np.int32), np.zeros(1, np.int64)
 
-    def add(self, pieces: list[str]) -> None:
-        made = encode_pieces([p.encode() for p in pieces], self.vocab)
-        self.place.update(zip(pieces, range(len(self.place), len(self.place) + len(pieces))))
+    def add(self, hashes: np.ndarray, pieces: list[bytes]) -> None:
+        made = encode_pieces(pieces, self.vocab)
+        place = np.concatenate([self.place, np.arange(len(pieces)) + len(self.place)])
+        hashes = np.concatenate([self.hashes, hashes])
+        order = np.argsort(hashes, kind="stable")
+        self.hashes, self.place = hashes[order], place[order]
         self.ids = np.concatenate([self.ids, *made]).astype(np.int32)
         self.begin = np.concatenate([self.begin, self.begin[-1] + np.cumsum([len(x) for x in made], dtype=np.int64)])
 
-    def encode(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
+    def find(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        at = np.minimum(np.searchsorted(self.hashes, hashes), max(len(self.hashes) - 1, 0))
+        return at, self.hashes[at] == hashes if len(self.hashes) else np.zeros(len(hashes), bool)
+
+    def encode(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The joined token ids of whole texts, and where each text's ids begin."""
-        pieces = [self.split(text or "") for text in texts]
+        if not len(data):
+            return np.empty(0, np.int32), np.zeros(len(offsets), np.int64)
+        starts = piece_starts(data, offsets)
+        ends = np.append(starts[1:], len(data))
+        hashes, first, back = np.unique(range_hashes(data + np.uint64(1), starts, ends), return_index=True, return_inverse=True)
         if len(self.place) > KNOWN_PIECES:
             self.clear()
-        self.add(list(set().union(*pieces).difference(self.place)))
-        used = np.fromiter(map(self.place.__getitem__, chain.from_iterable(pieces)), np.int64)
+        new = ~self.find(hashes)[1]
+        whole = data.tobytes()
+        self.add(hashes[new], [whole[i:j] for i, j in zip(starts[first[new]].tolist(), ends[first[new]].tolist())])
+        used = self.place[self.find(hashes)[0]][back]
         size = self.begin[used + 1] - self.begin[used]
-        ends = np.concatenate([[0], np.cumsum(size)])
-        at = np.arange(ends[-1]) + np.repeat(self.begin[used] - ends[:-1], size)
-        return self.ids[at], ends[np.concatenate([[0], np.cumsum([len(own) for own in pieces], dtype=np.int64)])]
+        total = np.concatenate([[0], np.cumsum(size)])
+        at = np.arange(total[-1]) + np.repeat(self.begin[used] - total[:-1], size)
+        return self.ids[at], total[np.searchsorted(starts, offsets)]
 
 
 def _local(spark_path: str) -> str:
@@ -169,11 +226,10 @@ def encode(docs: DataFrame, ranks_path: str, id_column: str = "doc_id", text_col
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = PieceTable(vocabulary(_local(ranks_path)))
         for batch in batches:
-            for low in range(0, batch.num_rows, 500):
-                part = batch.slice(low, 500)
-                ids, begin = table.encode(part.column(1).to_pylist())
+            for i, j, data, offsets in text_chunks(batch.column(1)):
+                ids, begin = table.encode(data, offsets)
                 lists = pa.ListArray.from_arrays(pa.array(begin.astype(np.int32)), pa.array(ids))
-                yield pa.RecordBatch.from_arrays([part.column(0), lists], [id_column, "ids"])
+                yield pa.RecordBatch.from_arrays([batch.column(0).slice(i, j - i), lists], [id_column, "ids"])
 
     return docs.select(id_column, text_column).mapInArrow(run, f"`{id_column}` {dict(docs.dtypes)[id_column]}, ids array<int>")
 
