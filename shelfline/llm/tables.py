@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from shelfline.session import state_path
 
-#: Rows of at most three narrow columns; about 100 MB in memory.
-BROADCAST_ROWS = 2_000_000
+#: Rows of a few narrow columns; about 50 MB in memory.
+BROADCAST_ROWS = 500_000
 
 
 def read(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
