@@ -239,6 +239,18 @@ def score_documents(docs: DataFrame, model: dict, id_column: str = "doc_id", tex
     return docs.select(id_column, text_column).mapInArrow(score, f"`{id_column}` {kind}, score double")
 
 
+def without_toxic(docs: DataFrame, model: dict, text_column: str = "text") -> DataFrame:
+    """The rows of ``docs``, all columns, whose text scores below 0.5."""
+    ready, at = projected(model), docs.columns.index(text_column)
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for i, j, data, offsets in text_chunks(batch.column(at), SCORE_BYTES):
+                yield batch.slice(i, j - i).filter(pa.array(text_logits(*features(data, offsets), ready)[0] < 0))
+
+    return docs.mapInArrow(keep, docs.schema)
+
+
 def train_on(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", text_column: str = "text", label_column: str = "toxic",
              per_class: int = SAMPLE_PER_CLASS) -> dict[str, np.ndarray]:
     """Fit a model on at most ``per_class`` labelled documents of each class, chosen by a hash of their id."""
