@@ -461,7 +461,7 @@ def merge_spec_columns_job(spark, root):
     """Stored catalog with the spec columns of the built catalog added; unmatched rows get null."""
     inp = _all(spark, root)
     wide = crossshop.widen_specs(full.build_catalog(inp).products)
-    spec_cols = [c for c in wide.columns if c.startswith("specs_")]
+    spec_cols = [c for c in wide.columns if c.startswith("specs_") or c == "other_specs"]
     stored = inp.table("stored_products")
     add = wide.select("site", "url", *[F.col(f"`{c}`") for c in spec_cols if c not in stored.columns])
     return stored.join(add, ["site", "url"], "left").select(*STORED_COLUMNS, *[f"`{c}`" for c in add.columns[2:]])

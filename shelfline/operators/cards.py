@@ -151,7 +151,7 @@ def html_from_json(live: DataFrame) -> DataFrame:
     """Markup of a capture: a JSON object's top-level string values joined, or the body itself."""
     texts = live.filter(F.col("content").isNull() & F.col("body").isNotNull())
     obj = payloads.json_object("body")
-    m = obj.try_cast("map<string,variant>")
+    m = F.from_json("body", "map<string,variant>")  # a VARIANT object would sort its keys
     strings = F.filter(F.map_values(m), lambda v: F.schema_of_variant(v) == "STRING")
     joined = F.array_join(F.transform(strings, lambda v: v.try_cast("string")), "")
     is_json = obj.isNotNull()
@@ -194,8 +194,8 @@ def products_from_tracking_attrs(mk: Markup) -> DataFrame:
     return r.select(
         "request_id", "position",
         _t("href").alias("url"),
-        sanitize("title").alias("name"),
-        sanitize(tracked_brand("onclick")).alias("brand_name"),
+        backticks("title").alias("name"),
+        backticks(tracked_brand("onclick")).alias("brand_name"),
         tracked_id("onclick").alias("ean"),
         price.alias("price"), old.alias("old_price"), sanitize(discount).alias("discount"),
         _t("image_url").alias("image_url"),

@@ -69,7 +69,7 @@ def broken_images(image_store: DataFrame, stored: DataFrame, min_bytes: int = 10
     reason = (F.when(F.col("length") == 0, F.lit("empty"))
               .when(F.col("length") < min_bytes, F.lit("too_small"))
               .when(F.col("_ref").isNull(), F.lit("orphan")))
-    return files.select("path", F.split("path", "/").getItem(1).alias("site"), "length",
+    return files.select("path", F.get(F.split("path", "/"), F.lit(1)).alias("site"), "length",
                         reason.alias("reason")).filter(F.col("reason").isNotNull())
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfline.functions.prices import json_price, variant_int
-from shelfline.functions.text import sanitize, strip_bare_tags
+from shelfline.functions.text import backticks, strip_bare_tags
 from shelfline.functions.urls import absolutize
 from shelfline.operators import payloads
 from shelfline.sources.schemas import MONEY
@@ -81,11 +81,11 @@ def products_from_search_hits(live: DataFrame) -> DataFrame:
         "request_id", "position",
         F.concat("base_url", "hit.url", F.lit("/"), sku, F.lit("/p/")).alias("url"),
         sku.alias("ean"),
-        sanitize("hit.name").alias("name"),
-        sanitize("hit.brand").alias("brand_name"),
+        backticks("hit.name").alias("name"),
+        backticks("hit.brand").alias("brand_name"),
         price.alias("price"), old.alias("old_price"), discount.alias("discount"),
         F.concat("cdn_url", F.lit("/"), "hit.image_key", F.lit(".webp")).alias("image_url"),
-        sanitize(category).alias("category"), sanitize(sub).alias("sub_category"),
+        backticks(category).alias("category"), backticks(sub).alias("sub_category"),
         F.concat("base_url", "canonical_url").alias("found_on"),
         F.lit("SAR").alias("currency"),
         F.concat("api_url", F.lit("/product/"), sku, F.lit("?shippingCountryCode=SA")).alias("detail_url"),
@@ -132,14 +132,14 @@ def products_from_feed(live: DataFrame) -> DataFrame:
         "request_id", "position",
         F.concat("base_url", "e.link").alias("url"),
         F.col("e.sku").alias("ean"),
-        sanitize("e.name").alias("name"),
-        sanitize("e.brand.name").alias("brand_name"),
+        backticks("e.name").alias("name"),
+        backticks("e.brand.name").alias("brand_name"),
         json_price("e.price").alias("price"),
         json_price("e.offerPrice").alias("old_price"),
         F.col("e.discount").alias("discount"),
         F.concat("cdn_url", F.lit("/product/"), "e.imageKey", F.lit("/1-product.jpg")).alias("image_url"),
         F.replace(F.col("url"), F.lit(FEED_PREFIX), F.lit("")).alias("found_on"),
-        sanitize(highlights_text(F.col("e.highlights"))).alias("specs"),
+        backticks(highlights_text(F.col("e.highlights"))).alias("specs"),
         F.lit("SAR").alias("currency"),
         "site", "seq",
         F.col("e.price").try_cast("string").alias("raw_price"),

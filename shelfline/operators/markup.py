@@ -238,9 +238,9 @@ def _element_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
 
 
 def is_html(body: Column | str = "body") -> Column:
-    """A text body that is markup (starts with '<' after white space)."""
+    """A text body that is markup: '<' comes first, after any white space and byte order mark."""
     b = F.col(body) if isinstance(body, str) else body
-    return b.isNotNull() & F.ltrim(b).startswith("<")
+    return b.isNotNull() & b.rlike(r"^(?U:[\s\x{FEFF}])*<")
 
 
 def html_pages(live: DataFrame) -> DataFrame:

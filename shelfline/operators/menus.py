@@ -118,8 +118,9 @@ def menu_leaf_links(live: DataFrame) -> DataFrame:
 def all_menu_links(live: DataFrame) -> DataFrame:
     """Every Link value (families and sub-families) of live menu captures."""
     subs = menu_family_links(mixed_menu_pages(live))
-    fam = subs.select("request_id", "seq", "a", "b", "f", F.lit(-1).alias("s"), F.col("family_link").alias("link"))
-    sub = subs.filter(F.col("s").isNotNull()).select("request_id", "seq", "a", "b", "f", "s",
+    keep = [c for c in ("site", "base_url") if c in subs.columns]
+    fam = subs.select("request_id", "seq", *keep, "a", "b", "f", F.lit(-1).alias("s"), F.col("family_link").alias("link"))
+    sub = subs.filter(F.col("s").isNotNull()).select("request_id", "seq", *keep, "a", "b", "f", "s",
                                                      F.col("sub.Link").alias("link"))
     return fam.unionByName(sub).dropDuplicates(["request_id", "a", "b", "f", "s"]).filter(
         F.col("link").isNotNull() & (F.col("link") != ""))
@@ -167,6 +168,13 @@ def routed_menu_links(live: DataFrame) -> DataFrame:
     return leaves.select("*", kind.alias("kind"), url.alias("routed")).filter(F.col("kind").isNotNull())
 
 
+def menu_product_links(live: DataFrame) -> DataFrame:
+    """Menu links of families and sub-families that lead to a product, in page order."""
+    rows = _number_rows(all_menu_links(live), ["a", "b", "f", "s"])
+    kind, url = route_link(F.col("link"))
+    return rows.select("*", kind.alias("kind"), url.alias("routed")).filter(F.col("kind") == "product")
+
+
 # ---------------------------------------------------------------- search shop: static pages
 
 def section_links(live: DataFrame) -> DataFrame:
@@ -188,10 +196,6 @@ def cumulative_paths(leaves: DataFrame) -> DataFrame:
                          F.concat_ws("/", F.concat(F.array("group_title"), titles)).alias("legacy_sub_category"))
 
 
-def trim_text(col: str) -> Column:
-    return utrim(col)
-
-
 # ---------------------------------------------------------------- HTML menus
 
 def menu_from_popups(mk) -> DataFrame:

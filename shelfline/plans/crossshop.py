@@ -226,16 +226,18 @@ def top_spec_keys(rows: DataFrame, max_columns: int = 500) -> list[str]:
     return [r["key"] for r in keys.collect()]
 
 
-def _key_is(key: str):
-    return lambda e: e["key"] == F.lit(key)
-
-
 def widen_specs(rows: DataFrame, keys: list[str] | None = None, max_columns: int = 500) -> DataFrame:
-    """One ``specs_<key>`` column per normalized spec key (the last duplicate wins)."""
-    keys = keys if keys is not None else top_spec_keys(rows, max_columns)
-    entries = spec_entries()
-    cols = [F.element_at(F.filter(entries, _key_is(k)), -1)["value"].alias(f"specs_{k}") for k in keys[:max_columns]]
-    return rows.select("*", *cols)
+    """One ``specs_<key>`` column per normalized spec key (the last duplicate wins).
+
+    The most frequent keys get columns; all other pairs stay in the map ``other_specs``.
+    """
+    keys = (keys if keys is not None else top_spec_keys(rows, max_columns))[:max_columns]
+    parsed = rows.withColumn("_entries", spec_entries())
+    last = F.filter("_entries", lambda e, i: ~F.exists(F.slice("_entries", i + 2, F.size("_entries")), lambda o: o["key"] == e["key"]))
+    parsed = parsed.withColumn("_specs", F.map_from_entries(last))
+    known = F.array(*map(F.lit, keys)).cast("array<string>")
+    return parsed.select(*rows.columns, *(F.try_element_at("_specs", F.lit(k)).alias(f"specs_{k}") for k in keys),
+                         F.map_filter("_specs", lambda k, v: ~F.array_contains(known, k)).alias("other_specs"))
 
 
 def attach_details(inputs: Inputs, how: str = "inner") -> DataFrame:
@@ -264,7 +266,7 @@ def unseen_links(inputs: Inputs) -> DataFrame:
     parts = [listings.listing_from_json(live).select(*cols),
              cards.listing_from_boxes(mk).select(*cols),
              cards.listing_from_slides(mk).select(*cols),
-             menus.routed_menu_links(live).filter(F.col("kind") == "product").select(*cols)]
+             menus.menu_product_links(live).select(*cols)]
     rows = parts[0]
     for p in parts[1:]:
         rows = rows.unionByName(p)

@@ -14,6 +14,8 @@ request is found or at ``max_depth``.
 
 from __future__ import annotations
 
+import itertools
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -173,7 +175,7 @@ def next_edges(inputs: Inputs, layout: str) -> DataFrame:
     return _get_edges(live, pairs).select("parent_request_id", "request_id")
 
 
-def follow_listings(inputs: Inputs, layouts: list[str], starts: DataFrame, max_pages: int = 10_000) -> DataFrame:
+def follow_listings(inputs: Inputs, layouts: list[str], starts: DataFrame) -> DataFrame:
     """Captured pages reached from the start pages by following next-page requests, each once.
 
     ``starts``: (site, url) of listing URLs; their live captures are the first pages.
@@ -192,7 +194,7 @@ def follow_listings(inputs: Inputs, layouts: list[str], starts: DataFrame, max_p
     edge = spark.read.parquet(edge_path)
     base = new_version_path(spark, "listing_pages")
     frontier = spark.read.parquet(write_snapshot(first.distinct(), f"{base}/step=0"))
-    for step in range(1, max_pages):
+    for step in itertools.count(1):
         seen = spark.read.parquet(base).select("request_id")
         nxt = (frontier.select(F.col("request_id").alias("parent_request_id")).join(edge, "parent_request_id")
                .select("request_id").join(captured, "request_id", "left_semi").distinct()

@@ -13,7 +13,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfline.functions.text import sanitize
+from shelfline.functions.text import backticks, sanitize
 from shelfline.functions.urls import absolutize, strip_query
 from shelfline.operators import cards, listings, menus, pagination, specs
 from shelfline.operators.ordering import first_by, last_by
@@ -88,7 +88,7 @@ def feed_json_catalog(inputs: Inputs, pages: DataFrame | None = None, context: b
     kept, rejects = split_rejects(cards, "products_from_feed", persist=inputs.shared)
     first = first_by(kept, ["site", "url"], ["seq", "position"])
     ctx = first.withColumn("listing_url", strip_query("page_url")).join(links, "listing_url", "left")
-    out = ctx.withColumn("category", sanitize("category")).withColumn("sub_category", sanitize("sub_category"))
+    out = ctx.withColumn("category", backticks("category")).withColumn("sub_category", backticks("sub_category"))
     return ShopCatalog(_project(out), rejects)
 
 
@@ -153,10 +153,12 @@ def tracking_catalog(inputs: Inputs, pages: DataFrame | None = None, context: bo
     rows = cards.products_from_tracking_attrs(mk)
     kept_pages = tracking_kept_pages(mk).select("request_id")
     rows = rows.join(kept_pages, "request_id", "left_semi")
+    menu = menus.menu_from_popups(mk)
+    if context:
+        rows = rows.join(menu.select(F.col("url").alias("_menu_url")).distinct(), strip_query("page_url") == F.col("_menu_url"), "left_semi")
     kept, rejects = split_rejects(rows, "products_from_tracking_attrs", persist=inputs.shared)
     first = first_by(kept, ["site", "url"], ["seq", "position"])
     first = first.withColumn("found_on", strip_query("page_url"))
-    menu = menus.menu_from_popups(mk)
     out = listing_context(first, menu if context else menu.limit(0))
     out = out.withColumn("category", sanitize("category")).withColumn("sub_category", sanitize("sub_category"))
     return ShopCatalog(_project(out), rejects)
@@ -166,7 +168,9 @@ def tracking_catalog(inputs: Inputs, pages: DataFrame | None = None, context: bo
 
 def mixed_listing_urls(live: DataFrame) -> DataFrame:
     """Routed menu links made absolute: (kind, url, seq, position) per menu row."""
-    routed = menus.routed_menu_links(live)
+    cols = ["request_id", "seq", "position", "kind", "link", "routed", "base_url"]
+    listing = menus.routed_menu_links(live).filter(F.col("kind") == "listing")
+    routed = listing.select(*cols).unionByName(menus.menu_product_links(live).select(*cols))
     return routed.select("request_id", "seq", "position", "kind", "link",
                          absolutize("routed", "base_url").alias("url"))
 

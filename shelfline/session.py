@@ -41,12 +41,15 @@ def new_session(master: str | None = None, app: str = "shelfline", shuffle_parti
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared folder the session names for checkpoints and job state.
 
-    Reads ``spark.checkpoint.dir`` from the session.  Only when it is unset
-    (a laptop or a test) is a fresh private folder created and set.
+    Reads ``spark.checkpoint.dir`` from the session.  Only when it is unset on
+    a local master (a laptop or a test) is a fresh private folder created and
+    set; a cluster has to name a folder that all its machines share.
     """
     conf_dir = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if conf_dir:
         return conf_dir
+    if spark.sparkContext.master.split("[")[0] != "local":
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     local = tempfile.mkdtemp(prefix="shelfline-ckpt-")
     spark.sparkContext.setCheckpointDir(local)
     return spark.sparkContext.getCheckpointDir() or local

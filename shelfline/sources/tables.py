@@ -10,7 +10,6 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from shelfline.sources import schemas
 
@@ -54,18 +53,3 @@ def read_image_store(spark: SparkSession, root: str) -> DataFrame:
 
 def read_seed_lines(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "seed_lines")
-
-
-MAX_BROADCAST_ROWS = 100_000
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast only after checking that it is small.
-
-    Used for profile-like tables (one row per shop).  The row count is
-    checked with one cheap job; above ``max_rows`` the frame is returned
-    unmarked and the planner picks a shuffle join instead.
-    """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
