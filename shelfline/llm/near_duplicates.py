@@ -19,11 +19,13 @@ from pyspark.sql import functions as F
 
 from shelfline.llm.components import connected_components
 from shelfline.llm.tables import small, stored
-from shelfline.llm.words import mix, shingles, text_chunks, text_sums, words
+from shelfline.llm.words import by_bytes, mix, shingles, text_chunks, text_sums, words
 
 #: Registers of a signature come in bands; documents that agree in a whole band are compared.
 BANDS, BAND_REGISTERS = 20, 4
 SIMILARITY = 0.8
+#: Buckets up to this size are compared in full where they hold several classes.
+WHOLE_BUCKET = 50
 
 _GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 
@@ -106,14 +108,15 @@ def _signature_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordB
 
 def _overlap_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Weighted Jaccard similarity of the two texts of each row."""
-    for batch in batches:
-        sides = [bag_by_row(batch.column(k)) for k in (2, 3)]
-        both = np.sort(np.concatenate([bag for bag, _ in sides]), order=("row", "key"))
-        same = both[1:] == both[:-1]
-        common = np.bincount(both["row"][1:][same], minlength=batch.num_rows)
-        total = sides[0][1] + sides[1][1]
-        share = common / np.maximum(total - common, 1)
-        yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(share)], ["a", "b", "similarity"])
+    for whole in batches:
+        for batch in by_bytes(whole, (2, 3)):
+            sides = [bag_by_row(batch.column(k)) for k in (2, 3)]
+            both = np.sort(np.concatenate([bag for bag, _ in sides]), order=("row", "key"))
+            same = both[1:] == both[:-1]
+            common = np.bincount(both["row"][1:][same], minlength=batch.num_rows)
+            total = sides[0][1] + sides[1][1]
+            share = common / np.maximum(total - common, 1)
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(share)], ["a", "b", "similarity"])
 
 
 def bag_by_row(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -160,8 +163,9 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     words count as copies and are compared once.  In each band's bucket every
     document is first compared with the smallest and the largest id; where
     that leaves a bucket in several classes, each document outside its largest
-    class is compared with all documents of other classes, so no link between
-    classes is missed and pairs inside a class are never listed.
+    class is compared with all documents of other classes, or in a bucket of
+    more than ``WHOLE_BUCKET`` documents with one of the largest class, another
+    one in each band.  Pairs inside a class are never listed.
 
     A null or word-free text is a class of its own, as is a row whose id is
     null (class_id null).  Repeated rows each get their class.  Other columns
@@ -184,10 +188,13 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
         "bucket", "id", F.coalesce("component", "id").alias("component"))
     sizes = placed.groupBy("bucket", "component").agg(F.count("*").alias("n"))
     split = sizes.groupBy("bucket").agg(F.max_by("component", F.struct("n", "component")).alias("main"),
-                                        F.count("*").alias("parts")).where("parts > 1")
+                                        F.count("*").alias("parts"), F.sum("n").alias("size")).where("parts > 1")
     open_rows = stored(placed.join(small(stored(split, "split-buckets")), "bucket"), "open-members")
     outside = open_rows.where("component <> main").select("bucket", F.col("id").alias("x"), F.col("component").alias("of_x"))
-    more = (outside.join(open_rows, "bucket").where("component <> of_x")
+    partners = open_rows.where(F.col("size") <= WHOLE_BUCKET).select("bucket", "id", "component").union(
+        open_rows.where((F.col("size") > WHOLE_BUCKET) & (F.col("component") == F.col("main")))
+        .groupBy("bucket", "component").agg(F.max_by("id", F.xxhash64("id", "bucket")).alias("id")).select("bucket", "id", "component"))
+    more = (outside.join(partners, "bucket").where("component <> of_x")
             .select(F.least("x", "id").alias("a"), F.greatest("x", "id").alias("b")).distinct()
             .join(pairs, ["a", "b"], "left_anti"))
     found = stored(verified(stored(more, "more-pairs"), docs, similarity), "more-links")

@@ -11,6 +11,8 @@ from shelfline.session import state_path
 
 #: Rows of a few narrow columns; about 50 MB in memory.
 BROADCAST_ROWS = 500_000
+#: Python functions that run in a stored step get texts in batches of bounded size.
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def read(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -22,8 +24,13 @@ def stored(df: DataFrame, name: str) -> DataFrame:
 
     Later steps start from the files, so a lost executor never repeats the work before them.
     """
-    path = state_path(df.sparkSession, f"{name}-{uuid.uuid4().hex}")
-    df.write.parquet(path)
+    path, conf = state_path(df.sparkSession, f"{name}-{uuid.uuid4().hex}"), df.sparkSession.conf
+    usual = conf.get(_BATCH_BYTES)
+    conf.set(_BATCH_BYTES, "16m")
+    try:
+        df.write.parquet(path)
+    finally:
+        conf.set(_BATCH_BYTES, usual)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-CHUNK_BYTES = 1 << 21
+CHUNK_BYTES = 1 << 20
 SHINGLE_WORDS = 5
 
 _FOLD = np.zeros(256, np.uint8)
@@ -56,6 +56,16 @@ def text_chunks(column: pa.Array, limit: int = CHUNK_BYTES) -> Iterator[tuple[in
         i = j
 
 
+def by_bytes(batch: pa.RecordBatch, columns: tuple[int, ...], limit: int = CHUNK_BYTES) -> Iterator[pa.RecordBatch]:
+    """Slices of a batch whose string columns hold about ``limit`` bytes together, one row at least."""
+    size = sum(pc.fill_null(pc.binary_length(batch.column(k)), 0).to_numpy(zero_copy_only=False).astype(np.int64) for k in columns)
+    part = np.cumsum(size) // limit
+    edges = [0, *(np.flatnonzero(np.diff(part)) + 1), batch.num_rows]
+    for i, j in zip(edges, edges[1:]):
+        if j > i:
+            yield batch.slice(i, j - i)
+
+
 def mix(x: np.ndarray) -> np.ndarray:
     """Spread the bits of 64-bit integers."""
     x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
