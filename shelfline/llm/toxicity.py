@@ -21,7 +21,7 @@ from shelfline.llm.words import byte_sums, fold, range_hashes, text_chunks, word
 
 #: Documents of each class that training takes at most.
 SAMPLE_PER_CLASS = 1200
-EPOCHS, BATCH, RATE = 12, 128, 0.01
+STEPS, BATCH, RATE = 170, 128, 0.01
 
 #: The threshold counts a clean document that scores as toxic as this many missed toxic ones.
 CLEAN_WEIGHT = 10
@@ -30,7 +30,7 @@ BLOCK = 16  #: A window is two neighbouring blocks of words.
 HIDDEN, INPUT = 8, 8
 FIRST_BYTES, LAST_BYTES = 5, 4
 TABLE_ROWS = {"word": 1 << 14, "head": 1 << 13, "tail": 1 << 12}
-SCORE_BYTES = 1 << 19
+SCORE_BYTES, BLOCKS_AT_ONCE = 1 << 19, 2048
 
 
 def features(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -132,7 +132,7 @@ def text_logits(rows: np.ndarray, first: np.ndarray, ready: dict) -> tuple[np.nd
     if not rows.shape[1]:
         return best, where
     bias = np.concatenate([ready["bias_f"], ready["bias_b"]])
-    part = max(1, SCORE_BYTES // 64)
+    part = BLOCKS_AT_ONCE
     logits = np.empty(len(owner) - 1, np.float32)
     for low in range(0, len(logits), part):
         high = min(len(owner), low + part + 1)
@@ -173,7 +173,7 @@ def gradients(x_rows: np.ndarray, filled: np.ndarray, toxic: np.ndarray, model:
     return out
 
 
-def train(texts: pa.Array, toxic: np.ndarray, seed: int = 7, epochs: int = EPOCHS) -> dict[str, np.ndarray]:
+def train(texts: pa.Array, toxic: np.ndarray, seed: int = 7, steps: int = STEPS) -> dict[str, np.ndarray]:
     """Fit the network to labelled texts (1: toxic) and set its threshold to 0.5.
 
     Each epoch scores all windows and then learns from the highest of each text.
@@ -199,6 +199,7 @@ def train(texts: pa.Array, toxic: np.ndarray, seed: int = 7, epochs: int = EPOCH
     learnt = np.setdiff1d(usable, fourth) if spare else usable
     classes = [learnt[toxic[learnt] == k] for k in (0, 1)]
     mean, square, step = {k: np.zeros_like(v) for k, v in model.items()}, {k: np.zeros_like(v) for k, v in model.items()}, 0
+    epochs = -(-steps * BATCH // (2 * max(map(len, classes))))
     for epoch in range(epochs):
         _, where = text_logits(rows, first, projected(model))
         n = max(map(len, classes))
