@@ -14,7 +14,8 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfline.llm.components import connected_components
@@ -24,8 +25,10 @@ from shelfline.llm.words import by_bytes, mix, shingles, text_chunks, text_sums,
 #: Registers of a signature come in bands; documents that agree in a whole band are compared.
 BANDS, BAND_REGISTERS = 20, 4
 SIMILARITY = 0.8
-#: Buckets up to this size are compared in full where they hold several classes.
-WHOLE_BUCKET = 50
+#: Texts compared with as many others at once, in bytes; each text counts as some bytes more.
+BLOCK_BYTES, TEXT_BYTES = 1 << 20, 2000
+#: Shingles counted at once when two blocks of texts are compared.
+SHINGLES_AT_ONCE = 2048
 
 _GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 
@@ -102,8 +105,8 @@ def _signature_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordB
                 keys = pa.ListArray.from_arrays(pa.array(np.arange(0, n * BANDS + 1, BANDS, dtype=np.int32)),
                                                 pa.array(keys.view(np.int64).ravel()))
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).slice(i + low, n), *(pa.array(s.view(np.int64), mask=blank) for s in sums), keys],
-                    ["id", "sum_a", "sum_b", "bands"])
+                    [batch.column(0).slice(i + low, n), *(pa.array(s.view(np.int64), mask=blank) for s in sums), pa.array(np.diff(edges)), keys],
+                    ["id", "sum_a", "sum_b", "bytes", "bands"])
 
 
 def _overlap_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -137,6 +140,69 @@ def bag_by_row(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate(parts), np.concatenate(sizes) if sizes else np.empty(0, np.int64)
 
 
+def common_shingles(left: np.ndarray, right: np.ndarray, n_left: int, n_right: int) -> np.ndarray:
+    """How many shingles each text of one bag table shares with each text of another (n_left x n_right)."""
+    keys = np.intersect1d(left["key"], right["key"])
+    sides = []
+    for bag in (left, right):
+        shared = np.sort(bag[np.isin(bag["key"], keys)], order="key")
+        sides.append((shared["row"], np.searchsorted(keys, shared["key"])))
+    total = np.zeros((n_left, n_right), np.float32)
+    for low in range(0, len(keys), SHINGLES_AT_ONCE):
+        high = min(low + SHINGLES_AT_ONCE, len(keys))
+        holds = []
+        for (row, at), n in zip(sides, total.shape):
+            part = slice(*np.searchsorted(at, [low, high]))
+            holds.append(np.zeros((n, high - low), np.float32))
+            holds[-1][row[part], at[part] - low] = 1
+        total += holds[0] @ holds[1].T
+    return total
+
+
+def linked_classes(rows: pa.Table, similarity: float) -> pa.Table:
+    """Pairs of classes (a, b) with similar texts, one of them marked ``outside`` and the other not."""
+    sides = [rows.filter(mask) for mask in (rows.column("outside"), pc.invert(rows.column("outside")))]
+    classes = [side.column("component").combine_chunks() for side in sides]
+    at = [np.empty(0, np.int64)] * 2
+    if all(side.num_rows for side in sides):
+        (left, size_left), (right, size_right) = (bag_by_row(side.column("text").combine_chunks()) for side in sides)
+        common = common_shingles(left, right, len(size_left), len(size_right))
+        at = np.nonzero(common / np.maximum(size_left[:, None] + size_right - common, 1) >= similarity)
+    pairs = pa.table({"a": classes[0].take(pa.array(at[0])), "b": classes[1].take(pa.array(at[1]))})
+    return pairs.filter(pc.not_equal(pairs["a"], pairs["b"])).group_by(["a", "b"]).aggregate([])
+
+
+def links_across_classes(members: DataFrame, classes: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
+    """Links (a, b) between classes of documents that share a bucket.
+
+    Each document outside a bucket's largest class is compared with all
+    documents of the bucket, block by block.  Buckets of up to three documents
+    are left out: comparing with the smallest and largest id covers them.
+    """
+    placed = members.select("bucket", "id", (F.col("bytes") + TEXT_BYTES).alias("weight")).join(small(classes), "id", "left").select(
+        "bucket", "id", "weight", F.coalesce("component", "id").alias("component"))
+    sizes = placed.groupBy("bucket", "component").agg(F.count("*").alias("n"), F.sum("weight").alias("weight"))
+    order = F.struct("n", "component")
+    split = (sizes.groupBy("bucket").agg(F.max_by("component", order).alias("main"), F.count("*").alias("parts"), F.sum("n").alias("size"),
+                                         F.sum("weight").alias("all"), F.max_by("weight", order).alias("inside"))
+             .where("parts > 1 and size > 3")
+             .select("bucket", "main", F.ceil((F.col("all") - F.col("inside")) / BLOCK_BYTES).cast("int").alias("out_blocks"),
+                     F.ceil(F.col("all") / BLOCK_BYTES).cast("int").alias("blocks")))
+    rows = stored(placed.join(small(stored(split, "split-buckets")), "bucket"), "open-members")
+
+    def block(count: str) -> Column:
+        return F.pmod(F.xxhash64("id"), F.col(count)).cast("int")
+
+    def each(count: str) -> Column:
+        return F.explode(F.sequence(F.lit(0), F.col(count) - 1))
+
+    outside = rows.where("component <> main").select("id", "bucket", "component", F.lit(True).alias("outside"), block("out_blocks").alias("one"), each("blocks").alias("two"))
+    everyone = rows.select("id", "bucket", "component", F.lit(False).alias("outside"), each("out_blocks").alias("one"), block("blocks").alias("two"))
+    kind = dict(members.dtypes)["id"]
+    return (texts.join(small(stored(outside.union(everyone), "blocks")), "id").select("bucket", "one", "two", "outside", "component", "text")
+            .groupBy("bucket", "one", "two").applyInArrow(lambda part: linked_classes(part, similarity), f"a {kind}, b {kind}").distinct())
+
+
 def verified(pairs: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
     """Pairs (a, b) whose texts have at least this weighted Jaccard similarity."""
     ids = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
@@ -163,9 +229,7 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     words count as copies and are compared once.  In each band's bucket every
     document is first compared with the smallest and the largest id; where
     that leaves a bucket in several classes, each document outside its largest
-    class is compared with all documents of other classes, or in a bucket of
-    more than ``WHOLE_BUCKET`` documents with one of the largest class, another
-    one in each band.  Pairs inside a class are never listed.
+    class is compared with all others.  Only links between classes are listed.
 
     A null or word-free text is a class of its own, as is a row whose id is
     null (class_id null).  Repeated rows each get their class.  Other columns
@@ -173,31 +237,17 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     """
     docs = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
     kind = dict(docs.dtypes)["id"]
-    signed = stored(docs.mapInArrow(_signature_batches, f"id {kind}, sum_a bigint, sum_b bigint, bands array<bigint>"), "signatures")
+    signed = stored(docs.mapInArrow(_signature_batches, f"id {kind}, sum_a bigint, sum_b bigint, bytes bigint, bands array<bigint>"), "signatures")
     firsts = stored(signed.where("sum_a is not null and id is not null").groupBy("sum_a", "sum_b")
-                    .agg(F.min("id").alias("id"), F.first("bands").alias("bands")), "first-copies")
-    rows = firsts.select("id", F.explode("bands").alias("bucket"))
+                    .agg(F.min("id").alias("id"), F.max("bytes").alias("bytes"), F.first("bands").alias("bands")), "first-copies")
+    rows = firsts.select("id", "bytes", F.explode("bands").alias("bucket"))
     shared = rows.groupBy("bucket").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low <> high")
     members = stored(rows.join(small(stored(shared, "buckets")), "bucket"), "members")
     ends = members.select("id", F.explode(F.array("low", "high")).alias("end")).where("id <> end")
     pairs = ends.select(F.least("id", "end").alias("a"), F.greatest("id", "end").alias("b")).distinct()
     links = stored(verified(stored(pairs, "pairs"), docs, similarity), "links")
     classes = stored(connected_components(links), "classes")
-
-    placed = members.select("bucket", "id").join(small(classes), "id", "left").select(
-        "bucket", "id", F.coalesce("component", "id").alias("component"))
-    sizes = placed.groupBy("bucket", "component").agg(F.count("*").alias("n"))
-    split = sizes.groupBy("bucket").agg(F.max_by("component", F.struct("n", "component")).alias("main"),
-                                        F.count("*").alias("parts"), F.sum("n").alias("size")).where("parts > 1")
-    open_rows = stored(placed.join(small(stored(split, "split-buckets")), "bucket"), "open-members")
-    outside = open_rows.where("component <> main").select("bucket", F.col("id").alias("x"), F.col("component").alias("of_x"))
-    partners = open_rows.where(F.col("size") <= WHOLE_BUCKET).select("bucket", "id", "component").union(
-        open_rows.where((F.col("size") > WHOLE_BUCKET) & (F.col("component") == F.col("main")))
-        .groupBy("bucket", "component").agg(F.max_by("id", F.xxhash64("id", "bucket")).alias("id")).select("bucket", "id", "component"))
-    more = (outside.join(partners, "bucket").where("component <> of_x")
-            .select(F.least("x", "id").alias("a"), F.greatest("x", "id").alias("b")).distinct()
-            .join(pairs, ["a", "b"], "left_anti"))
-    found = stored(verified(stored(more, "more-pairs"), docs, similarity), "more-links")
+    found = stored(links_across_classes(members, classes, docs, similarity), "more-links")
     classes = stored(connected_components(links.union(found)), "classes")
 
     by_text = (firsts.select("sum_a", "sum_b", "id").join(small(classes), "id", "left")
