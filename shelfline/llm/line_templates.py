@@ -4,8 +4,8 @@ Built-in Spark functions only.  A line goes down the tree by its number of
 tokens and its first tokens, where tokens with digits count as variable.  In a
 leaf, a position keeps its token if most lines share it and is variable
 otherwise; lines that agree with enough kept tokens have the leaf's template,
-other lines are their own.  Templates that recur in different surroundings are
-boilerplate.
+other lines are their own.  Recurring lines that follow each other form a run;
+templates whose runs stand between different lines are boilerplate.
 """
 
 from __future__ import annotations
@@ -16,12 +16,12 @@ from pyspark.sql import functions as F
 from shelfline.llm.tables import small, stored, text_key
 
 LEADING_TOKENS = 3
-#: Documents in which a template recurs, at least.
+#: Documents in which a template recurs, and different surroundings of its runs, at least.
 MIN_DOCUMENTS = 10
 #: Share of a line's tokens that must equal the template's.
 MIN_AGREEMENT = 0.6
-#: A line that has one and the same neighbour, or none at all, in more than this share of its places belongs to copied texts.
-MAX_SAME_NEIGHBOUR = 0.3
+#: A document with a smaller share of characters in lines that don't recur is a copied text, perhaps edited; its surroundings don't count.
+MIN_OWN_SHARE = 0.3
 
 
 def tokens(line: Column) -> Column:
@@ -36,12 +36,15 @@ def leaf(line: Column) -> Column:
 
 
 def line_rows(docs: DataFrame) -> DataFrame:
-    """One row per line that isn't blank, with hashes of the lines before and after it."""
-    lines = docs.select("id", "text_key", F.transform(F.split("text", "\n"), lambda x: F.trim(x)).alias("lines"))
-    lines = lines.select("id", "text_key", "lines", F.transform("lines", lambda x: F.xxhash64(x)).alias("hashes"))
-    around = F.transform("lines", lambda x, i: F.struct(x.alias("line"), F.get("hashes", i - 1).alias("before"), F.get("hashes", i + 1).alias("after")))
-    return (lines.select("id", "text_key", F.posexplode_outer(around).alias("at", "x")).where("x.line <> ''")
-            .select("id", "text_key", "at", "x.*", leaf(F.col("x.line")).alias("leaf")))
+    """One row per line that isn't blank, with its rank among them, hashes of those before and after it, and the characters of all."""
+    lines = F.transform(F.split("text", "\n"), lambda x, i: F.struct(F.trim(x).alias("line"), i.alias("at")))
+    lines = docs.select("id", "text_key", F.filter(lines, lambda x: x["line"] != "").alias("lines"))
+    lines = lines.select("id", "text_key", "lines", F.transform("lines", lambda x: F.xxhash64(x["line"])).alias("hashes"),
+                         F.aggregate("lines", F.lit(0), lambda n, x: n + F.length(x["line"])).alias("all_chars"))
+    around = F.transform("lines", lambda x, i: F.struct(x["line"].alias("line"), x["at"].alias("at"), F.get("hashes", i - 1).alias("before"),
+                                                        F.get("hashes", i + 1).alias("after")))
+    return (lines.select("id", "text_key", "all_chars", F.posexplode(around).alias("rank", "x"))
+            .select("id", "text_key", "all_chars", "rank", "x.*", F.length("x.line").alias("chars"), leaf(F.col("x.line")).alias("leaf")))
 
 
 def leaf_templates(rows: DataFrame) -> DataFrame:
@@ -52,6 +55,22 @@ def leaf_templates(rows: DataFrame) -> DataFrame:
     return places.groupBy("leaf").agg(F.transform(F.array_sort(F.collect_list("place")), lambda p: p["token"]).alias("template"))
 
 
+def surroundings(rows: DataFrame) -> DataFrame:
+    """(template, before, after): the lines around each run of recurring lines, for all templates in the run.
+
+    A text that was copied as a whole has hardly any lines but recurring ones,
+    and says nothing about which of them are boilerplate.
+    """
+    line = F.struct("rank", "before", "after", "chars", "template")
+    texts = rows.groupBy("id", "text_key", "all_chars").agg(F.array_sort(F.collect_set(line)).alias("lines"))
+    recurring_chars = F.aggregate("lines", F.lit(0), lambda n, x: n + x["chars"])
+    texts = texts.where(recurring_chars <= (1 - MIN_OWN_SHARE) * F.col("all_chars"))
+    lines = texts.select("id", "text_key", F.posexplode("lines").alias("i", "x")).select("id", "text_key", (F.col("x.rank") - F.col("i")).alias("run"), "x.*")
+    runs = lines.groupBy("id", "text_key", "run").agg(F.min_by("before", "rank").alias("before"), F.max_by("after", "rank").alias("after"),
+                                                      F.collect_set("template").alias("templates"))
+    return runs.select(F.explode("templates").alias("template"), "before", "after")
+
+
 def boilerplate_lines(docs: DataFrame, min_documents: int = MIN_DOCUMENTS) -> DataFrame:
     """(id, text_key, at) of each line whose template recurs; ``docs``: id, text_key, text."""
     rows = line_rows(docs)
@@ -59,16 +78,14 @@ def boilerplate_lines(docs: DataFrame, min_documents: int = MIN_DOCUMENTS) -> Da
     rows = stored(rows.join(small(stored(leaves, "leaves")), "leaf").withColumn("tokens", tokens(F.col("line"))).drop("line"), "lines")
     agrees = F.aggregate(F.zip_with("tokens", "template", lambda a, b: F.when(a == b, 1).otherwise(0)), F.lit(0), lambda n, x: n + x)
     rows = (rows.join(small(stored(leaf_templates(rows), "templates"), 200_000), "leaf")
-            .select("id", "text_key", "at", "before", "after",
+            .select("id", "text_key", "all_chars", "rank", "at", "before", "after", "chars",
                     F.when(agrees >= MIN_AGREEMENT * F.size("tokens"), F.col("leaf")).otherwise(F.xxhash64("tokens")).alias("template")))
     rows = stored(rows, "template-lines")
-    recurring = (rows.groupBy("template").agg(F.count_distinct("id", "text_key").alias("documents"), F.count("*").alias("places"))
-                 .where(F.col("documents") >= min_documents))
-    alone = F.when(F.col("before").isNull() & F.col("after").isNull(), 0)
-    sides = rows.select("template", F.posexplode(F.array("before", "after", alone)).alias("side", "neighbour")).where("neighbour is not null")
-    same = (sides.groupBy("template", "side", "neighbour").agg(F.count("*").alias("n")).groupBy("template").agg(F.max("n").alias("same")))
-    recurring = recurring.join(same, "template").where(F.col("same") <= MAX_SAME_NEIGHBOUR * F.col("places"))
-    return rows.join(small(stored(recurring.select("template"), "recurring")), "template").select("id", "text_key", "at")
+    recurring = rows.groupBy("template").agg(F.count_distinct("id", "text_key").alias("documents")).where(F.col("documents") >= min_documents)
+    rows = stored(rows.join(small(stored(recurring.select("template"), "recurring")), "template"), "recurring-lines")
+    varied = (surroundings(rows).groupBy("template").agg(F.count_distinct(F.struct("before", "after")).alias("n"))
+              .where(F.col("n") >= min_documents).select("template"))
+    return rows.join(small(stored(varied, "boilerplate")), "template").select("id", "text_key", "at")
 
 
 def without_boilerplate(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", min_documents: int = MIN_DOCUMENTS) -> DataFrame:
