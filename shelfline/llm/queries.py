@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfline.llm import bpe, decontamination, embeddings, line_templates, near_duplicates, passages, personal_data, sharding, toxicity, web_archives
+from shelfline.llm import bpe, decontamination, embeddings, line_templates, near_duplicates, packing, passages, personal_data, sharding, toxicity, vector_codes, web_archives
 from shelfline.llm.tables import read
 
 SHARDS = 16
@@ -101,3 +102,18 @@ def tokenized_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     decoded = bpe.decode(bpe.encode(read(spark, tables_dir, "documents"), ranks_path()), ranks_path())
     return decoded.select("doc_id", F.size("ids").cast("bigint").alias("n_tokens"), sha256(joined(F.col("ids"))).alias("ids_sha256"),
                           sha256(F.col("bytes")).alias("decoded_sha256"))
+
+
+def coded_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Four-byte code of each embedding, how far it is from what the code stands for, and a digest of the codebooks."""
+    codes, books = vector_codes.vector_codes(read(spark, tables_dir, "embeddings"))
+    digests = {length: hashlib.sha256(",".join(map(str, book.astype(int).ravel().tolist())).encode()).hexdigest() for length, book in books.items()}
+    digest = F.create_map(*[F.lit(x) for pair in digests.items() for x in pair])[F.col("length")] if digests else F.lit(None).cast("string")
+    code = F.lower(F.array_join(F.transform("codes", lambda c: F.lpad(F.hex(c), 2, "0")), ""))
+    return codes.select("vec_id", code.alias("code"), "error", "label_error", digest.alias("codebooks_sha256"))
+
+
+def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Training sequence and place in it of each piece of a document."""
+    packed = packing.pack_documents(read(spark, tables_dir, "documents"), os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    return packed.select("doc_id", "piece", "start", "length", F.col("checksum").alias("ids_crc32"), "sequence_id", "offset")
