@@ -10,6 +10,7 @@ stored table of pieces.
 
 from __future__ import annotations
 
+import functools
 import zlib
 from collections.abc import Iterator
 
@@ -26,10 +27,12 @@ SEQUENCE_TOKENS = 4096
 END_ID = 1
 #: Pieces packed by one task. Each group leaves a few sequences partly filled.
 GROUP_PIECES = 100_000
-#: Words whose ids a task remembers; about 60 MB.
-REMEMBERED_WORDS = 1_000_000
+#: Words whose ids a Python worker remembers, from one task to the next; about 250 MB.
+REMEMBERED_WORDS = 800_000
 #: Words given to the tokenizer at once, as its results are large until their ids are taken out.
-ENCODED_AT_ONCE = 10_000
+ENCODED_AT_ONCE = 1000
+#: Texts split into words at once.
+SPLIT_AT_ONCE = 1000
 #: A letter, then closing punctuation up to the next space: two tokens for any tokenizer that splits words from symbols.
 WORD_END = r"(\pL)([.,;:!?]+)(\s|$)"
 
@@ -46,29 +49,36 @@ class WordTokenizer:
         self.forget()
 
     def forget(self) -> None:
-        self.words, self.ids = pa.array([], pa.string()), pa.array([], pa.list_(pa.int32()))
+        self.known, self.ids = {}, pa.array([], pa.list_(pa.int32()))
 
-    def learn(self, words: pa.Array) -> None:
-        parts = [self.ids]
-        for begin in range(0, len(words), ENCODED_AT_ONCE):
-            encoded = self.tokenizer.encode_batch(words.slice(begin, ENCODED_AT_ONCE).to_pylist(), add_special_tokens=False)
+    def places_of(self, words: list[str]) -> np.ndarray:
+        """Where the ids of these words are remembered."""
+        if len(self.known) > REMEMBERED_WORDS:
+            self.forget()
+        new, parts = [word for word in words if word not in self.known], [self.ids]
+        for begin in range(0, len(new), ENCODED_AT_ONCE):
+            encoded = self.tokenizer.encode_batch_fast(new[begin : begin + ENCODED_AT_ONCE], add_special_tokens=False)
             parts.append(pa.array([word.ids for word in encoded], pa.list_(pa.int32())))
-        self.words, self.ids = pa.concat_arrays([self.words, words]), pa.concat_arrays(parts)
+        self.known.update(zip(new, range(len(self.known), len(self.known) + len(new)), strict=True))
+        self.ids = pa.concat_arrays(parts)
+        return np.fromiter(map(self.known.__getitem__, words), np.int64, len(words))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts in one array, and where each text ends in it; a null text is empty."""
         spaced = pc.replace_substring_regex(texts.cast(pa.string()).fill_null(""), WORD_END, r"\1 \2\3")
         split = pc.split_pattern(pc.replace_substring(spaced, "\n", " "), " ")
         words = split.flatten().dictionary_encode()
-        if len(self.words) > REMEMBERED_WORDS:
-            self.forget()
-        unknown = pc.is_null(pc.index_in(words.dictionary, value_set=self.words))
-        self.learn(words.dictionary.filter(unknown))
-        by_word = self.ids.take(pc.index_in(words.dictionary, value_set=self.words).take(words.indices))
+        places = self.places_of(words.dictionary.to_pylist())
+        by_word = self.ids.take(pa.array(places[words.indices.to_numpy()]))
         ends = np.append(0, np.cumsum(pc.list_value_length(by_word).to_numpy()))[np.cumsum(pc.list_value_length(split).to_numpy())]
         return by_word.flatten().to_numpy(), ends
 
 
+@functools.cache
+def word_tokenizer(path: str) -> WordTokenizer:
+    return WordTokenizer(path)
+
+
 def cut(ids: np.ndarray, ends: np.ndarray, longest: int, end_id: int) -> dict[str, np.ndarray]:
     """Close each document with ``end_id`` and cut it into pieces: document, piece, start, and where the piece ends in ``ids``."""
     ids, ends = np.insert(ids, ends, end_id).astype(np.int32), ends + np.arange(1, len(ends) + 1)
@@ -123,8 +133,8 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, id_column: str = "doc_i
     kind = dict(docs.dtypes)[id_column]
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = WordTokenizer(tokenizer_path)
-        for batch in batches:
+        tokenizer = word_tokenizer(tokenizer_path)
+        for batch in (whole.slice(k, SPLIT_AT_ONCE) for whole in batches for k in range(0, whole.num_rows, SPLIT_AT_ONCE)):
             made = cut(*tokenizer.encode(batch.column(1)), longest, end_id)
             ids, ends = made["ids"], np.append(0, made["ends"])
             sums = [zlib.crc32(ids[a:b].astype("<u4").tobytes()) for a, b in zip(ends[:-1].tolist(), ends[1:].tolist())]
