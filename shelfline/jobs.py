@@ -310,27 +310,27 @@ def next_page_by_fill_job(spark, root):
 # ---------------------------------------------------------------- shop catalogs
 
 def catalog_search_json_shop_job(spark, root):
-    return full.Catalog(*shops.search_json_catalog(_in(spark, root))).products
+    return shops.shop_catalog(_in(spark, root), "search_json").products
 
 
 def catalog_feed_shop_job(spark, root):
-    return shops.feed_json_catalog(_in(spark, root)).products
+    return shops.shop_catalog(_in(spark, root), "feed_json").products
 
 
 def catalog_data_attr_shop_job(spark, root):
-    return shops.data_attrs_catalog(_in(spark, root)).products
+    return shops.shop_catalog(_in(spark, root), "data_attrs").products
 
 
 def catalog_microdata_shop_job(spark, root):
-    return shops.microdata_catalog(_in(spark, root)).products
+    return shops.shop_catalog(_in(spark, root), "microdata").products
 
 
 def catalog_tracking_shop_job(spark, root):
-    return shops.tracking_catalog(_in(spark, root)).products
+    return shops.shop_catalog(_in(spark, root), "tracking_attrs").products
 
 
 def catalog_mixed_shop_job(spark, root):
-    return shops.mixed_catalog(_in(spark, root)).products
+    return shops.shop_catalog(_in(spark, root), "mixed_listing").products
 
 
 def split_rejects_job(spark, root):

@@ -228,18 +228,7 @@ def listing_runs(inputs: Inputs, layout: str, starts: DataFrame, pages: DataFram
     """Products of the listings starting at ``starts`` and all their following pages, without menu context."""
     if pages is None:
         pages = follow_listings(inputs, [layout], starts)
-    if layout == "search_json":
-        cat = shops.search_json_catalog(inputs, pages=pages)
-    elif layout == "feed_json":
-        cat = shops.feed_json_catalog(inputs, pages=pages, context=False)
-    elif layout == "data_attrs":
-        cat = shops.data_attrs_catalog(inputs, pages=pages)
-    elif layout == "microdata":
-        cat = shops.microdata_catalog(inputs, pages=pages, context=False)
-    elif layout == "tracking_attrs":
-        cat = shops.tracking_catalog(inputs, pages=pages, context=False)
-    else:
-        cat = shops.mixed_catalog(inputs, pages=pages)
+    cat = shops.shop_catalog(inputs, layout, pages)
     return cat.products.select(*SHOP_PRODUCT_COLUMNS)
 
 

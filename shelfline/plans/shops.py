@@ -1,9 +1,10 @@
 """One catalog job per shop layout.
 
-Each job reads the live captures of its shop(s), extracts card rows, splits
-off rejects, keeps the first sighting of every product URL and, where the
-shop has detail pages, joins them.  It returns a :class:`ShopCatalog`:
-products (one row per ``(site, url)``) and the rejects beside them.
+Reading the pages of a shop gives :class:`ShopPages`: cards, menu links and
+product details.  Its catalog job works on these rows alone: it splits off
+rejects, keeps the first sighting of every product URL and, where the shop has
+detail pages, joins them.  It returns a :class:`ShopCatalog`: products (one row
+per ``(site, url)``) and the rejects beside them.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ from shelfline.functions.text import backticks, sanitize
 from shelfline.functions.urls import absolutize, strip_query
 from shelfline.operators import cards, listings, menus, pagination, specs
 from shelfline.operators.ordering import first_by, last_by
-from shelfline.operators.rejects import REJECT_COLUMNS, split_rejects
+from shelfline.operators.rejects import split_rejects
 from shelfline.sources.profiles import Inputs
 from shelfline.sources.schemas import SHOP_PRODUCT_COLUMNS
 
@@ -27,42 +28,59 @@ class ShopCatalog(NamedTuple):
     rejects: DataFrame
 
 
+class ShopPages(NamedTuple):
+    """What a shop's pages hold, each row with its page's ``request_id`` and ``seq``.
+
+    A page is read on its own, so rows read earlier stay valid when more
+    pages arrive.  Catalogs are made from these narrow rows alone.
+    """
+    cards: DataFrame                  # product cards; ``listing_url`` and ``detail_url`` where the shop has them
+    links: DataFrame | None = None    # menu links: kind, url, category, sub_category, position
+    details: DataFrame | None = None  # product pages by ``detail_url``, with their specs
+
+
 def _project(df: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
     cols = [F.col(c) if c in df.columns else F.lit(None).cast("string").alias(c) for c in SHOP_PRODUCT_COLUMNS]
     return df.select(*cols, *extra)
 
 
-def details_by_url(pages: DataFrame, folded: DataFrame) -> DataFrame:
-    """The newest live detail capture per requested URL, with its folded specs."""
-    latest = last_by(pages.select("request_id", F.col("url").alias("detail_url"), "seq"), ["detail_url"], ["seq"])
-    return latest.join(folded, "request_id").select(
+def _links(menu: DataFrame) -> DataFrame:
+    """Menu rows of a shop whose menu links all lead to listings."""
+    return menu.select("request_id", "seq", "position", F.lit("listing").alias("kind"), "url", "category", "sub_category")
+
+
+def page_details(pages: DataFrame, folded: DataFrame) -> DataFrame:
+    """Detail pages with their folded specs."""
+    return pages.select("request_id", F.col("url").alias("detail_url"), "seq").join(folded, "request_id")
+
+
+def newest_details(details: DataFrame) -> DataFrame:
+    """The newest detail capture per requested URL."""
+    return last_by(details, ["detail_url"], ["seq"]).select(
         "detail_url", F.col("request_id").alias("detail_request_id"), "specs", "specs_map")
 
 
 # ---------------------------------------------------------------- search-API shop
 
-def search_shop_details(live: DataFrame) -> DataFrame:
+def search_details(live: DataFrame) -> DataFrame:
     pages = specs.product_pages(live)
-    folded = specs.collect_specs(pages, specs.spec_pairs_from_json(live))
-    return details_by_url(pages, folded)
+    return page_details(pages, specs.collect_specs(pages, specs.spec_pairs_from_json(live)))
+
+
+def search_shop_details(live: DataFrame) -> DataFrame:
+    return newest_details(search_details(live))
 
 
-def _only(rows: DataFrame, pages: DataFrame | None) -> DataFrame:
-    """Rows of the given listing pages only (all rows when ``pages`` is None)."""
-    return rows if pages is None else rows.join(pages.select("request_id"), "request_id", "left_semi")
+def read_search_json(live: DataFrame) -> ShopPages:
+    return ShopPages(listings.products_from_search_hits(live), details=search_details(live))
 
 
-def search_json_catalog(inputs: Inputs, detail: bool = True, pages: DataFrame | None = None) -> ShopCatalog:
+def search_json_catalog(found: ShopPages, context: bool = True, persist: bool = False) -> ShopCatalog:
     """Full-mode catalog of the search-API shop: first sighting of every hit,
     joined to the specifications of its product detail capture."""
-    live = inputs.live_with_profile("search_json")
-    cards = _only(listings.products_from_search_hits(live), pages)
-    kept, rejects = split_rejects(cards, "products_from_search_hits", persist=inputs.shared)
+    kept, rejects = split_rejects(found.cards, "products_from_search_hits", persist=persist)
     first = first_by(kept, ["site", "url"], ["seq", "position"])
-    if not detail:
-        return ShopCatalog(_project(first), rejects)
-    joined = first.drop("specs").join(search_shop_details(live), "detail_url", "inner")
-    return ShopCatalog(_project(joined), rejects.select(*REJECT_COLUMNS))
+    return ShopCatalog(_project(first.join(newest_details(found.details), "detail_url")), rejects)
 
 
 # ---------------------------------------------------------------- feed shop
@@ -72,66 +90,68 @@ def first_link_per_url(links: DataFrame, url: str = "url") -> DataFrame:
     return first_by(links, [url], ["seq", "position"])
 
 
-def feed_menu_links(live: DataFrame) -> DataFrame:
-    return menus.menu_from_json_tree(menus.json_from_script(live))
+def listing_context(rows: DataFrame, links: DataFrame) -> DataFrame:
+    """Category context of the menu link whose URL equals the row's ``listing_url``."""
+    ctx = first_link_per_url(links).select(F.col("url").alias("listing_url"), F.col("category").alias("_cat"),
+                                           F.col("sub_category").alias("_sub"))
+    return (rows.join(ctx, "listing_url", "left").withColumn("category", F.col("_cat"))
+            .withColumn("sub_category", F.col("_sub")).drop("_cat", "_sub"))
+
+
+def read_feed_json(live: DataFrame) -> ShopPages:
+    entries = listings.products_from_feed(live).withColumn("listing_url", strip_query("page_url"))
+    return ShopPages(entries, _links(menus.menu_from_json_tree(menus.json_from_script(live))))
 
 
-def feed_json_catalog(inputs: Inputs, pages: DataFrame | None = None, context: bool = True) -> ShopCatalog:
+def feed_json_catalog(found: ShopPages, context: bool = True, persist: bool = False) -> ShopCatalog:
     """Catalog of the feed shop: menu context from the script menu, products
     from every entry of every feed page, first sighting per product URL."""
-    live = inputs.live_with_profile("feed_json")
-    links = first_link_per_url(feed_menu_links(live)).select(
-        F.col("url").alias("listing_url"), "category", "sub_category")
-    if not context:
-        links = links.limit(0)
-    cards = _only(listings.products_from_feed(live), pages).drop("category", "sub_category")
-    kept, rejects = split_rejects(cards, "products_from_feed", persist=inputs.shared)
+    kept, rejects = split_rejects(found.cards, "products_from_feed", persist=persist)
     first = first_by(kept, ["site", "url"], ["seq", "position"])
-    ctx = first.withColumn("listing_url", strip_query("page_url")).join(links, "listing_url", "left")
-    out = ctx.withColumn("category", backticks("category")).withColumn("sub_category", backticks("sub_category"))
+    out = listing_context(first, found.links if context else found.links.limit(0))
+    out = out.withColumn("category", backticks("category")).withColumn("sub_category", backticks("sub_category"))
     return ShopCatalog(_project(out), rejects)
 
 
 # ---------------------------------------------------------------- data-attribute shop
 
-def data_attrs_details(mk: cards.Markup) -> DataFrame:
+def definition_details(mk: cards.Markup) -> DataFrame:
     pages = cards.spec_pages_definitions(mk)
-    folded = specs.collect_specs(pages, cards.spec_pairs_from_definitions(mk))
-    return details_by_url(pages, folded)
+    return page_details(pages, specs.collect_specs(pages, cards.spec_pairs_from_definitions(mk)))
+
 
+def data_attrs_details(mk: cards.Markup) -> DataFrame:
+    return newest_details(definition_details(mk))
 
-def data_attrs_catalog(inputs: Inputs, pages: DataFrame | None = None) -> ShopCatalog:
+
+def read_data_attrs(live: DataFrame) -> ShopPages:
+    mk = cards.markup_of(live)
+    return ShopPages(cards.products_from_data_attrs(mk).withColumn("detail_url", F.col("url")), details=definition_details(mk))
+
+
+def data_attrs_catalog(found: ShopPages, context: bool = True, persist: bool = False) -> ShopCatalog:
     """Catalog of the data-attribute shop: card fields of every listing page,
     first sighting per product URL, joined to the product's spec page."""
-    live = inputs.live_with_profile("data_attrs")
-    mk = cards.markup_of(live)
-    rows = _only(cards.products_from_data_attrs(mk), pages).withColumn("sub_category", F.lit(None).cast("string"))
-    kept, rejects = split_rejects(rows, "products_from_data_attrs", persist=inputs.shared)
+    rows = found.cards.withColumn("sub_category", F.lit(None).cast("string"))
+    kept, rejects = split_rejects(rows, "products_from_data_attrs", persist=persist)
     first = first_by(kept, ["site", "url"], ["seq", "position"])
-    joined = first.join(data_attrs_details(mk), first["url"] == F.col("detail_url"), "inner")
+    joined = first.join(newest_details(found.details), "detail_url")
     return ShopCatalog(_project(joined, ("source_id", "id_winner_unit", "title")), rejects)
 
 
 # ---------------------------------------------------------------- microdata shop
 
-def listing_context(rows: DataFrame, links: DataFrame, page_url: str = "found_on") -> DataFrame:
-    """Category context of the menu link whose URL equals the page URL without query."""
-    ctx = first_link_per_url(links).select(F.col("url").alias("_listing"), F.col("category").alias("_cat"),
-                                           F.col("sub_category").alias("_sub"))
-    j = rows.withColumn("_listing", strip_query(page_url)).join(ctx, "_listing", "left")
-    return j.withColumn("category", F.col("_cat")).withColumn("sub_category", F.col("_sub")).drop(
-        "_listing", "_cat", "_sub")
+def read_microdata(live: DataFrame) -> ShopPages:
+    mk = cards.markup_of(live)
+    rows = cards.products_from_microdata(mk).withColumn("listing_url", strip_query("found_on"))
+    return ShopPages(rows, _links(menus.menu_from_nested_lists(mk)))
 
 
-def microdata_catalog(inputs: Inputs, pages: DataFrame | None = None, context: bool = True) -> ShopCatalog:
+def microdata_catalog(found: ShopPages, context: bool = True, persist: bool = False) -> ShopCatalog:
     """Catalog of the microdata shop: menu tree context, products from every listing page's cards."""
-    live = inputs.live_with_profile("microdata")
-    mk = cards.markup_of(live)
-    rows = _only(cards.products_from_microdata(mk), pages)
-    kept, rejects = split_rejects(rows, "products_from_microdata", persist=inputs.shared)
+    kept, rejects = split_rejects(found.cards, "products_from_microdata", persist=persist)
     first = first_by(kept, ["site", "url"], ["seq", "position"])
-    menu = menus.menu_from_nested_lists(mk)
-    out = listing_context(first, menu if context else menu.limit(0))
+    out = listing_context(first, found.links if context else found.links.limit(0))
     out = out.withColumn("category", sanitize("category")).withColumn("sub_category", sanitize("sub_category"))
     return ShopCatalog(_project(out), rejects)
 
@@ -143,36 +163,37 @@ def tracking_kept_pages(mk: cards.Markup, scope: str = "listing") -> DataFrame:
     return pagination.drop_repeated_pages(mk.pages.select("request_id", "url", "site", "seq"), card_urls, scope)
 
 
-def tracking_catalog(inputs: Inputs, pages: DataFrame | None = None, context: bool = True) -> ShopCatalog:
+def read_tracking_attrs(live: DataFrame) -> ShopPages:
+    mk = cards.tracking_markup(live)
+    rows = cards.products_from_tracking_attrs(mk).withColumn("listing_url", strip_query("page_url"))
+    return ShopPages(rows, _links(menus.menu_from_popups(mk)))
+
+
+def tracking_catalog(found: ShopPages, context: bool = True, persist: bool = False) -> ShopCatalog:
     """Catalog of the tracking shop: popup menus, HTML and JSON-wrapped listings,
     listings cut at their first repeated page, products from card markup."""
-    live = inputs.live_with_profile("tracking_attrs")
-    mk = cards.tracking_markup(live)
-    if pages is not None:
-        mk = cards.Markup(_only(mk.pages, pages), _only(mk.elements, pages))
-    rows = cards.products_from_tracking_attrs(mk)
-    kept_pages = tracking_kept_pages(mk).select("request_id")
-    rows = rows.join(kept_pages, "request_id", "left_semi")
-    menu = menus.menu_from_popups(mk)
+    pages = found.cards.select("request_id", F.col("page_url").alias("url"), "site", "seq").distinct()
+    kept_pages = pagination.drop_repeated_pages(pages, found.cards.select("request_id", "position", "url"))
+    rows = found.cards.join(kept_pages.select("request_id"), "request_id", "left_semi")
     if context:
-        rows = rows.join(menu.select(F.col("url").alias("_menu_url")).distinct(), strip_query("page_url") == F.col("_menu_url"), "left_semi")
-    kept, rejects = split_rejects(rows, "products_from_tracking_attrs", persist=inputs.shared)
-    first = first_by(kept, ["site", "url"], ["seq", "position"])
-    first = first.withColumn("found_on", strip_query("page_url"))
-    out = listing_context(first, menu if context else menu.limit(0))
+        rows = rows.join(found.links.select(F.col("url").alias("listing_url")), "listing_url", "left_semi")
+    kept, rejects = split_rejects(rows, "products_from_tracking_attrs", persist=persist)
+    first = first_by(kept, ["site", "url"], ["seq", "position"]).withColumn("found_on", F.col("listing_url"))
+    out = listing_context(first, found.links if context else found.links.limit(0))
     out = out.withColumn("category", sanitize("category")).withColumn("sub_category", sanitize("sub_category"))
     return ShopCatalog(_project(out), rejects)
 
 
 # ---------------------------------------------------------------- mixed-layout shop
 
-def mixed_listing_urls(live: DataFrame) -> DataFrame:
-    """Routed menu links made absolute: (kind, url, seq, position) per menu row."""
-    cols = ["request_id", "seq", "position", "kind", "link", "routed", "base_url"]
+MIXED_LISTINGS = ("listing_from_json", "listing_from_boxes", "listing_from_slides")
+
+
+def mixed_menu_links(live: DataFrame) -> DataFrame:
+    """Routed menu links made absolute: links to listings, and to products of families and sub-families."""
+    cols = ["request_id", "seq", "position", "site", "kind", absolutize("routed", "base_url").alias("url")]
     listing = menus.routed_menu_links(live).filter(F.col("kind") == "listing")
-    routed = listing.select(*cols).unionByName(menus.menu_product_links(live).select(*cols))
-    return routed.select("request_id", "seq", "position", "kind", "link",
-                         absolutize("routed", "base_url").alias("url"))
+    return listing.select(*cols).unionByName(menus.menu_product_links(live).select(*cols))
 
 
 def mixed_cards(live: DataFrame, mk: cards.Markup) -> DataFrame:
@@ -190,41 +211,35 @@ def mixed_cards(live: DataFrame, mk: cards.Markup) -> DataFrame:
     return out
 
 
-def mixed_listing_pages(live: DataFrame) -> DataFrame:
-    """Live captures whose URL without query is a routed listing URL of the menu."""
-    urls = mixed_listing_urls(live).filter(F.col("kind") == "listing").select("url").distinct()
-    return live.join(urls.withColumnRenamed("url", "_l"), strip_query(live["url"]) == F.col("_l"), "left_semi")
+def read_mixed_listing(live: DataFrame) -> ShopPages:
+    mk = cards.markup_of(live)
+    rows = mixed_cards(live, mk).withColumn("listing_url", strip_query("found_on")).withColumn("detail_url", F.col("url"))
+    folded = specs.collect_specs(cards.spec_list_pages(mk, "mixed_listing"), cards.spec_pairs_from_lists(mk, "mixed_listing"))
+    details = cards.detail_from_breadcrumb_page(mk).join(folded.select("request_id", "specs"), "request_id", "left")
+    return ShopPages(rows, mixed_menu_links(live), details.withColumn("detail_url", F.col("url")))
 
 
-def mixed_catalog(inputs: Inputs, pages: DataFrame | None = None) -> ShopCatalog:
+def mixed_catalog(found: ShopPages, context: bool = True, persist: bool = False) -> ShopCatalog:
     """Full-mode catalog of the mixed shop: routed JSON menu, three listing
     layouts, then every product's detail page with its spec list."""
-    live = inputs.live_with_profile("mixed_listing")
-    mk = cards.markup_of(live)
-    listing_ids = (mixed_listing_pages(live) if pages is None else pages).select("request_id")
-    listed = mixed_cards(live, mk).join(listing_ids, "request_id", "left_semi")
-    rejected = []
-    kept_parts = []
-    for op in ("listing_from_json", "listing_from_boxes", "listing_from_slides"):
-        k, r = split_rejects(listed.filter(F.col("operator") == op), op, rules=("no_url",), persist=inputs.shared)
-        kept_parts.append(k)
-        rejected.append(r)
-    kept = kept_parts[0].unionByName(kept_parts[1]).unionByName(kept_parts[2])
-    menu_products = mixed_listing_urls(live).filter((F.col("kind") == "product") & F.lit(pages is None)).select(
-        "request_id", "position", "url", F.lit(None).cast("string").alias("image_url"),
-        F.lit(None).cast("string").alias("found_on"), "seq")
-    sightings = kept.select("request_id", "position", "url", "image_url", "found_on", "seq").unionByName(menu_products)
+    listed = found.cards
+    if context:
+        routed = found.links.filter("kind = 'listing'").select(F.col("url").alias("listing_url"))
+        listed = listed.join(routed, "listing_url", "left_semi")
+    parts = [split_rejects(listed.filter(F.col("operator") == op), op, rules=("no_url",), persist=persist) for op in MIXED_LISTINGS]
+    cols = ["url", "image_url", "found_on", "seq", "position"]
+    sightings = parts[0][0].select(*cols)
+    for kept, _ in parts[1:]:
+        sightings = sightings.unionByName(kept.select(*cols))
+    if context:
+        none = F.lit(None).cast("string")
+        sightings = sightings.unionByName(found.links.filter("kind = 'product'").select(
+            "url", none.alias("image_url"), none.alias("found_on"), "seq", "position"))
     first = first_by(sightings, ["url"], ["seq", "position"]).select(
         "url", F.col("image_url").alias("listing_image"), "found_on")
-    details = cards.detail_from_breadcrumb_page(mk)
-    kept_d, rej_d = split_rejects(details.withColumn("position", F.lit(0)), "detail_from_breadcrumb_page",
-                                  rules=("bad_price", "no_name"), persist=inputs.shared)
-    rejected.append(rej_d)
-    newest = last_by(kept_d, ["url"], ["seq"])
-    pairs = cards.spec_pairs_from_lists(mk, "mixed_listing")
-    folded = specs.collect_specs(cards.spec_list_pages(mk, "mixed_listing"), pairs)
-    d = newest.join(folded.select("request_id", "specs"), "request_id", "left")
-    j = first.join(d.drop("found_on"), "url", "inner")
+    parts.append(split_rejects(found.details.withColumn("position", F.lit(0)), "detail_from_breadcrumb_page",
+                               rules=("bad_price", "no_name"), persist=persist))
+    j = first.join(last_by(parts[-1][0], ["url"], ["seq"]), "url")
     image = F.when(F.col("listing_image").isNotNull() & (F.col("listing_image") != ""),
                    F.col("listing_image")).otherwise(F.col("image_url"))
     out = (j.withColumn("image_url", image)
@@ -232,10 +247,26 @@ def mixed_catalog(inputs: Inputs, pages: DataFrame | None = None) -> ShopCatalog
            .withColumn("specs", F.coalesce("specs", F.lit("{}"))))
     for c in ("name", "brand_name", "category", "sub_category", "specs"):
         out = out.withColumn(c, sanitize(c))
-    rej = rejected[0]
-    for r in rejected[1:]:
-        rej = rej.unionByName(r)
-    return ShopCatalog(_project(out), rej)
+    rejects = parts[0][1]
+    for _, more in parts[1:]:
+        rejects = rejects.unionByName(more)
+    return ShopCatalog(_project(out), rejects)
+
+
+# ---------------------------------------------------------------- any shop
+
+READERS = {"search_json": read_search_json, "feed_json": read_feed_json, "data_attrs": read_data_attrs,
+           "microdata": read_microdata, "tracking_attrs": read_tracking_attrs, "mixed_listing": read_mixed_listing}
+CATALOGS = {"search_json": search_json_catalog, "feed_json": feed_json_catalog, "data_attrs": data_attrs_catalog,
+            "microdata": microdata_catalog, "tracking_attrs": tracking_catalog, "mixed_listing": mixed_catalog}
+
+
+def shop_catalog(inputs: Inputs, layout: str, pages: DataFrame | None = None) -> ShopCatalog:
+    """Catalog of the shops with this layout, or of the given listing pages alone, then without menu context."""
+    found = READERS[layout](inputs.live_with_profile(layout))
+    if pages is not None:
+        found = found._replace(cards=found.cards.join(pages.select("request_id"), "request_id", "left_semi"))
+    return CATALOGS[layout](found, pages is None, inputs.shared)
 
 
 # ---------------------------------------------------------------- all card rows
