@@ -479,7 +479,7 @@ def write_images_job(spark, root):
     from shelfline.sinks.images import write_images
     inp = _all(spark, root)
     manifest = catalog_table.missing_images(inp.table("stored_products"), inp.table("image_store"))
-    statuses = write_images(manifest, inp.live(), _fresh_dir(spark, "image_root"))
+    statuses = write_images(manifest, latest_captures(inp.captures), _fresh_dir(spark, "image_root"))
     return snapshot(spark, statuses, "image_write_status")
 
 
@@ -494,10 +494,8 @@ def price_update_stream_job(spark, root):
 
 def first_seen_stream_job(spark, root):
     """First sightings of product URLs over the captures stream, forgetting after two days."""
-    from shelfline.sources.tables import table_path
     from shelfline.streaming.sightings import first_seen_stream
-    inp = _in(spark, root)
-    return first_seen_stream(spark, table_path(root, "captures"), inp.shops, _fresh_dir(spark, "sightings"))
+    return first_seen_stream(spark, root, _fresh_dir(spark, "sightings"))
 
 
 def daily_capture_ingest_job(spark, root):
@@ -506,6 +504,13 @@ def daily_capture_ingest_job(spark, root):
     return daily_capture_ingest(spark, root, _fresh_dir(spark, "capture_ingest"))
 
 
+def daily_price_ingest_job(spark, root):
+    """Listing prices ingested as a stream; the stored catalog refreshed by them, written as a new snapshot."""
+    from shelfline.streaming.listing_prices import daily_price_ingest
+    out = daily_price_ingest(spark, root, _fresh_dir(spark, "price_ingest"))
+    return snapshot(spark, out, "stored_products_refreshed", partition_by=("site",))
+
+
 def reachable_pages_job(spark, root):
     """Requests reachable from the menu pages, with depth and whether they were captured."""
     from shelfline.plans.graph import reachable_pages

@@ -33,6 +33,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from shelfline.operators.caching import cached
+
 ELEMENTS_SCHEMA = T.StructType([
     T.StructField("request_id", T.StringType()),
     T.StructField("node_id", T.IntegerType()),
@@ -259,7 +261,7 @@ def html_elements(pages: DataFrame, id_col: str = "request_id", html_col: str =
     """
     src = pages.select(F.col(id_col).cast("string").alias("request_id"), F.col(html_col).alias("html"))
     out = src.mapInArrow(_element_batches, ELEMENTS_SCHEMA)
-    return out.persist() if persist else out
+    return cached(out) if persist else out
 
 
 # ---------------------------------------------------------------- selectors

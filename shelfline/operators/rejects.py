@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfline.functions.text import utrim
+from shelfline.operators.caching import cached
 
 REJECT_COLUMNS = ["site", "request_id", "pos", "operator", "reason", "raw"]
 
@@ -46,7 +47,7 @@ def split_rejects(cards: DataFrame, operator: str, rules: Sequence[str] = ALL_RU
     # writes kept rows and rejects extracts the cards only once
     tagged = cards.withColumn("_reason", reject_reason(rules))
     if persist:
-        tagged = tagged.persist()
+        tagged = cached(tagged)
     kept = tagged.filter(F.col("_reason").isNull()).drop("_reason")
     raw = F.col(raw_price) if raw_price in cards.columns else F.lit(None).cast("string")
     pos = F.col("position") if "position" in cards.columns else F.lit(0)

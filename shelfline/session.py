@@ -68,6 +68,15 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def last_batch(spark: SparkSession, path: str) -> int | None:
+    """The highest ``batch_id=<n>`` folder under ``path``, or None if there is none."""
+    if not path_exists(spark, path):
+        return None
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    names = [f.getPath().getName() for f in hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listStatus(hpath)]
+    return max((int(n.removeprefix("batch_id=")) for n in names if n.startswith("batch_id=")), default=None)
+
+
 def stream_reader(spark: SparkSession, path: str, schema, max_files_per_trigger: int | None = None):
     """A streaming Parquet source over ``path`` (a folder of files, or a single file).
 

@@ -12,7 +12,6 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfline.sources import schemas
-from shelfline.sources.tables import read_table
 
 UNIT_SEP = "\u001f"
 
@@ -64,11 +63,15 @@ def latest_captures(captures: DataFrame) -> DataFrame:
             .drop("_rn"))
 
 
-def live_captures(spark: SparkSession, root: str) -> DataFrame:
-    """``latest_captures`` of the captures table in the tables folder ``root``."""
-    return latest_captures(read_table(spark, root, "captures"))
+def without_bytes(captures: DataFrame) -> DataFrame:
+    """Captures whose ``content`` only tells images apart: empty instead of the image bytes, so that no shuffle moves them."""
+    return captures.withColumn("content", F.when(F.col("content").isNotNull(), F.lit(bytearray())))
 
 
-def read_latest_captures(spark: SparkSession, root: str) -> DataFrame:
-    """Query job: the live captures of a tables folder."""
-    return live_captures(spark, root)
+def every_fetch(captures: DataFrame) -> DataFrame:
+    """Each successful fetch as a page of its own, older fetches of a request included.
+
+    ``request_id`` becomes the capture's id, because jobs tell pages apart by
+    it.  Captures stored twice count once.
+    """
+    return captures.filter(is_successful()).dropDuplicates(["capture_id"]).withColumn("request_id", F.col("capture_id").cast("string"))

@@ -15,7 +15,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfline.sources.captures import latest_captures
+from shelfline.sources.captures import every_fetch, latest_captures, without_bytes
 from shelfline.sources.tables import read_table
 
 MAX_PROFILES = 10_000
@@ -40,15 +40,17 @@ class Inputs:
     """Lazily opened tables of one tables folder, shared by the steps of a job."""
 
     def __init__(self, spark: SparkSession, root: str, captures: DataFrame | None = None,
-                 shared: bool = False, only_sites: list[str] | None = None):
+                 shared: bool = False, only_sites: list[str] | None = None, all_fetches: bool = False):
         """``shared=True`` is for jobs that read every shop: the live captures are
         then computed once (one scan, one shuffle) and persisted for all shops.
         Single-shop jobs leave it off, so the shop filter reaches the Parquet scan
-        before the shuffle."""
+        before the shuffle.  With ``all_fetches`` every successful fetch counts as
+        a live page, not only the newest of its request."""
         self.spark = spark
         self.root = root
         self._captures = captures
         self.shared = shared
+        self.all_fetches = all_fetches
         self.only_sites = None if only_sites is None else set(only_sites)
 
     def table(self, name: str) -> DataFrame:
@@ -84,20 +86,24 @@ class Inputs:
         """The captures table (or the frame given instead, e.g. the captures received so far)."""
         return self._captures if self._captures is not None else self.table("captures")
 
+    def _live_of(self, captures: DataFrame) -> DataFrame:
+        captures = without_bytes(captures)
+        return every_fetch(captures) if self.all_fetches else latest_captures(captures)
+
     @cached_property
     def live_all(self) -> DataFrame:
         """Live captures of every shop, computed once and persisted."""
-        return latest_captures(self.captures).persist()
+        return self._live_of(self.captures).persist()
 
     def live(self, *layouts: str) -> DataFrame:
-        """Live captures (newest successful fetch per request) of the shops of these layouts."""
+        """Live captures (newest successful fetch per request, without image bytes) of the shops of these layouts."""
         if self.shared:
             live = self.live_all
             return live.filter(F.col("site").isin(self.sites(*layouts))) if layouts else live
         caps = self.captures
         if layouts:
             caps = caps.filter(F.col("site").isin(self.sites(*layouts)))
-        return latest_captures(caps)
+        return self._live_of(caps)
 
     def live_with_profile(self, *layouts: str) -> DataFrame:
         """Live captures joined to their shop's profile columns."""
