@@ -13,8 +13,8 @@ from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from shelfline.functions.text import utrim
-from shelfline.operators import (cards, catalog_table, conform, links, listings, markup, menus, pagination,
-                                 rejects, seeds, specs)
+from shelfline.operators import (cards, catalog_table, conform, links, listings, markup, menus, offers, pagination,
+                                 rejects, seeds, snapshots, specs)
 from shelfline.operators.catalog_table import as_of_literal
 from shelfline.plans import crossshop, full, shops
 from shelfline.sinks.snapshots import snapshot
@@ -359,6 +359,13 @@ def build_catalog_full_job(spark, root):
     return products
 
 
+def catalog_custom_stages_job(spark, root):
+    """The full catalog without products that have no brand, after naming brands by the product's first word."""
+    stages = [(900, full.drop_without_brand), (400, full.brand_from_name)]
+    cat = full.build_catalog(_all(spark, root), stages=stages)
+    return snapshot(spark, cat.products.select(*CATALOG_COLUMNS), "catalog_custom", partition_by=("site",))
+
+
 def count_products_job(spark, root):
     cat = full.build_catalog(_all(spark, root)).products
     return cat.groupBy("site", "category").agg(
@@ -467,6 +474,28 @@ def merge_spec_columns_job(spark, root):
     return stored.join(add, ["site", "url"], "left").select(*STORED_COLUMNS, *[f"`{c}`" for c in add.columns[2:]])
 
 
+# ---------------------------------------------------------------- catalog snapshots
+
+def price_history_job(spark, root):
+    return snapshots.price_history(_in(spark, root).table("catalog_snapshots"))
+
+
+def catalog_changes_job(spark, root):
+    return snapshots.catalog_changes(_in(spark, root).table("catalog_snapshots"))
+
+
+def inflated_old_prices_job(spark, root):
+    return snapshots.inflated_old_prices(_in(spark, root).table("catalog_snapshots"))
+
+
+def shop_price_index_job(spark, root):
+    return snapshots.shop_price_index(_in(spark, root).table("catalog_snapshots"))
+
+
+def compare_shop_prices_job(spark, root):
+    return offers.compare_shop_prices(_in(spark, root).table("catalog_snapshots"))
+
+
 # ---------------------------------------------------------------- files and streams
 
 def _fresh_dir(spark, name: str) -> str:

@@ -30,6 +30,11 @@ SQL_FILES = {
     "next_page_by_counter": ("shelfline.operators", "sql/next_page_by_counter.sql"),
     "listing_completeness": ("shelfline.operators", "sql/listing_completeness.sql"),
     "price_changes": ("shelfline.operators", "sql/price_changes.sql"),
+    "price_history": ("shelfline.operators", "sql/price_history.sql"),
+    "inflated_old_prices": ("shelfline.operators", "sql/inflated_old_prices.sql"),
+    "catalog_changes": ("shelfline.operators", "sql/catalog_changes.sql"),
+    "shop_price_index": ("shelfline.operators", "sql/shop_price_index.sql"),
+    "compare_shop_prices": ("shelfline.operators", "sql/compare_shop_prices.sql"),
 }
 
 

@@ -78,6 +78,18 @@ IMAGE_STORE = T.StructType([
     T.StructField("modification_time", T.TimestampType()),
 ])
 
+CATALOG_SNAPSHOTS = T.StructType([
+    T.StructField("entry_id", T.LongType()),
+    T.StructField("site", T.StringType()),
+    T.StructField("snapshot_at", T.TimestampType()),
+    T.StructField("url", T.StringType()),
+    T.StructField("name", T.StringType()),
+    T.StructField("brand_name", T.StringType()),
+    T.StructField("price", T.StringType()),
+    T.StructField("old_price", T.StringType()),
+    T.StructField("discount", T.StringType()),
+])
+
 SEED_LINES = T.StructType([
     T.StructField("line_no", T.LongType()),
     T.StructField("line", T.StringType()),

@@ -20,6 +20,7 @@ _SCHEMAS = {
     "price_updates": schemas.PRICE_UPDATES,
     "image_store": schemas.IMAGE_STORE,
     "seed_lines": schemas.SEED_LINES,
+    "catalog_snapshots": schemas.CATALOG_SNAPSHOTS,
 }
 
 

@@ -8,7 +8,7 @@ import math
 
 import duckdb
 
-TABLES = ("captures", "shops", "stored_products", "price_updates", "image_store", "seed_lines")
+TABLES = ("captures", "shops", "stored_products", "price_updates", "image_store", "seed_lines", "catalog_snapshots")
 
 
 def duck(root: str) -> duckdb.DuckDBPyConnection:
