@@ -15,6 +15,7 @@ request is found or at ``max_depth``.
 from __future__ import annotations
 
 import itertools
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -105,8 +106,7 @@ def edges(inputs: Inputs) -> DataFrame:
     if "mixed_listing" in layouts:
         live = inputs.live_with_profile("mixed_listing")
         mk = cards.markup_of(live)
-        menu = menus.routed_menu_links(live).select(F.col("request_id").alias("parent_request_id"),
-                                                    absolutize("routed", "base_url").alias("url"))
+        menu = shops.mixed_menu_links(live).select(F.col("request_id").alias("parent_request_id"), "url")
         parts.append(_get_edges(live, menu))
         for nxt in (links.next_page_by_counter(live), links.next_page_by_link(mk, "mixed_listing")):
             parts.append(_get_edges(live, nxt.select(F.col("request_id").alias("parent_request_id"),
@@ -175,34 +175,38 @@ def next_edges(inputs: Inputs, layout: str) -> DataFrame:
     return _get_edges(live, pairs).select("parent_request_id", "request_id")
 
 
+def follow(starts: DataFrame, links: DataFrame) -> DataFrame:
+    """Every id that ``starts`` (id) reaches over ``links`` (parent, child), the starts included.
+
+    The links are doubled after each step, so the number of steps grows with
+    the logarithm of the longest path.
+    """
+    spark = starts.sparkSession
+    base = new_version_path(spark, "followed")
+
+    def stored(rows: DataFrame, name: str) -> DataFrame:
+        return spark.read.schema(rows.schema).parquet(write_snapshot(rows, f"{base}/{name}"))
+
+    links, new = stored(links.distinct(), "links=0"), stored(starts.distinct(), "ids/step=0")
+    for step in itertools.count(1):
+        seen = spark.read.schema(new.schema).parquet(f"{base}/ids")
+        reached = seen.join(links, seen["id"] == F.col("parent")).select(F.col("child").alias("id")).distinct()
+        new = stored(reached.join(seen, "id", "left_anti"), f"ids/step={step}")
+        if new.isEmpty():
+            return seen
+        after = links.select(F.col("parent").alias("child"), F.col("child").alias("end"))
+        links = stored(links.join(after, "child").select("parent", F.col("end").alias("child")).distinct(), f"links={step}")
+
+
 def follow_listings(inputs: Inputs, layouts: list[str], starts: DataFrame) -> DataFrame:
     """Captured pages reached from the start pages by following next-page requests, each once.
 
     ``starts``: (site, url) of listing URLs; their live captures are the first pages.
-    All layouts are walked together, so the number of steps is the length of
-    the longest listing.
     """
-    spark = inputs.spark
     live = inputs.live_with_profile(*layouts)
-    captured = live.select("request_id")
-    first = live.join(starts.select("site", "url"), ["site", "url"], "left_semi").select("request_id")
-    all_edges = None
-    for layout in layouts:
-        e = next_edges(inputs, layout)
-        all_edges = e if all_edges is None else all_edges.unionByName(e)
-    edge_path = write_snapshot(all_edges, new_version_path(spark, "next_edges"))
-    edge = spark.read.parquet(edge_path)
-    base = new_version_path(spark, "listing_pages")
-    frontier = spark.read.parquet(write_snapshot(first.distinct(), f"{base}/step=0"))
-    for step in itertools.count(1):
-        seen = spark.read.parquet(base).select("request_id")
-        nxt = (frontier.select(F.col("request_id").alias("parent_request_id")).join(edge, "parent_request_id")
-               .select("request_id").join(captured, "request_id", "left_semi").distinct()
-               .join(seen, "request_id", "left_anti"))
-        frontier = spark.read.parquet(write_snapshot(nxt, f"{base}/step={step}"))
-        if frontier.limit(1).count() == 0:
-            break
-    return spark.read.parquet(base).select("request_id").distinct()
+    first = live.join(starts.select("site", "url"), ["site", "url"], "left_semi").select(F.col("request_id").alias("id"))
+    links = reduce(DataFrame.unionByName, [next_edges(inputs, layout) for layout in layouts]).join(live.select("request_id"), "request_id", "left_semi")
+    return follow(first, links.select(F.col("parent_request_id").alias("parent"), F.col("request_id").alias("child"))).select(F.col("id").alias("request_id"))
 
 
 def listing_starts(inputs: Inputs, layout: str) -> DataFrame:

@@ -4,18 +4,21 @@ The manifest (paths still missing) is joined to the live image captures in
 Spark; only the joined rows cross into Python, where each task writes its own
 files.  A file is first written under a temporary name in its folder and then
 renamed, so a retried task never leaves a half-written image, and one failing
-file only marks its own status row.  ``root`` must be a folder every executor
-can write (a shared mount on a cluster).
+file only marks its own status row.  ``root`` is a folder that every executor
+can write: a URI of a file system that Arrow knows (``hdfs://``, ``s3a://``,
+``gs://``, ``file:/``), or a plain path to a shared mount.
 """
 
 from __future__ import annotations
 
-import os
+import posixpath
+import re
 import sys
 import uuid
 from collections.abc import Iterator
 
 import pyarrow as pa
+from pyarrow import fs
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -42,8 +45,16 @@ def inside_root(path: str) -> bool:
     return ".." not in path.replace("\\", "/").split("/")
 
 
+def file_system(root: str) -> tuple[fs.FileSystem, str]:
+    """The file system of ``root`` and the folder's path there."""
+    if re.match("file:|/", root) or not re.match("[A-Za-z][A-Za-z0-9+.-]*:", root):
+        return fs.LocalFileSystem(), re.sub("^file:/*", "/", root)
+    return fs.FileSystem.from_uri(re.sub("^s3[an]:", "s3:", root))
+
+
 def _write_files(root: str):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        files, folder = file_system(root)
         for batch in batches:
             out = {n: [] for n in _ARROW_STATUS.names}
             for row in batch.to_pylist():
@@ -52,13 +63,13 @@ def _write_files(root: str):
                 if not inside_root(path or ""):
                     status = "refused"
                 elif content is not None:
-                    target = os.path.join(root, path)
+                    target = posixpath.join(folder, path)
                     try:
-                        os.makedirs(os.path.dirname(target), exist_ok=True)
+                        files.create_dir(posixpath.dirname(target), recursive=True)
                         tmp = f"{target}.{uuid.uuid4().hex}.part"
-                        with open(tmp, "wb") as fh:
+                        with files.open_output_stream(tmp) as fh:
                             fh.write(content)
-                        os.replace(tmp, target)
+                        files.move(tmp, target)
                         status, length = "written", len(content)
                     except OSError:
                         status = "failed"

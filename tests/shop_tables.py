@@ -201,6 +201,7 @@ def html_shop_rows():
     menu = json.dumps({"Categories": [{"Columns": [{"Families": [
         {"Link": "/en/kitchen/products/kettles-100", "SubFamilies": []},
         {"Link": "/en/p/deal-150000", "SubFamilies": None},
+        {"Link": "/en/p/promo-160000", "SubFamilies": [{"Link": "/en/c/outlet-50"}]},
         {"Link": "/en/c/clearance-5001"}]}]}]})
     listing_url = r + "en/kitchen/products/CategoryProducts/kettles-100"
     listing = ('<html><body><div class="results">'

@@ -6,7 +6,7 @@ import tempfile
 
 import pytest
 
-from shelfline.plans.graph import reachable_pages
+from shelfline.plans.graph import follow, reachable_pages
 from shelfline.sources.profiles import Inputs
 from tests.shop_tables import SEARCH_URL, rid, write_tables
 
@@ -43,3 +43,19 @@ def test_feed_and_data_attribute_paths(walk):
     spec = walk[rid("sawaq", "en-sa", "GET", s + "en-sa/one/i/", None)]
     assert (spec.depth, spec.captured) == (1, True)
     assert all(r.depth >= 0 for r in walk.values())
+
+
+def test_product_links_of_menu_families(walk):
+    deal = walk[rid("rayyan", "en-sa", "GET", "https://www.rayyan.example.com/en/p/deal-150000", None)]
+    assert (deal.depth, deal.captured) == (1, True)
+    # a family with sub-families of its own can lead to a product too
+    promo = walk[rid("rayyan", "en-sa", "GET", "https://www.rayyan.example.com/en/p/promo-160000", None)]
+    assert (promo.depth, promo.captured) == (1, False)
+
+
+def test_long_listings_are_followed_in_few_steps(spark):
+    # a chain of 40 pages, a cycle, a fork and a page that nothing leads to
+    links = [(f"p{k}", f"p{k + 1}") for k in range(40)] + [("c1", "c2"), ("c2", "c1"), ("p3", "q"), ("x", "p0")]
+    starts = spark.createDataFrame([("p0",), ("p0",), ("c1",)], "id string")
+    got = [r["id"] for r in follow(starts, spark.createDataFrame(links, "parent string, child string")).collect()]
+    assert sorted(got) == sorted([f"p{k}" for k in range(41)] + ["c1", "c2", "q"])

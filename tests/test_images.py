@@ -5,6 +5,8 @@ from __future__ import annotations
 import os
 import tempfile
 
+import pytest
+
 from shelfline.sinks.images import inside_root, write_images
 
 
@@ -14,7 +16,8 @@ def test_inside_root():
     assert not inside_root("")
 
 
-def test_write_images(spark):
+@pytest.mark.parametrize("form", ["path", "file:/", "file:///"])
+def test_write_images(spark, form):
     # made-up image bytes and paths for the test
     live = spark.createDataFrame([
         ("https://img/a.jpg", 200, bytearray(b"\xff\xd8abc"), 2),
@@ -27,7 +30,8 @@ def test_write_images(spark):
         ("../outside.jpg", "s1", "https://img/c.jpg"),
     ], "path string, site string, image_url string")
     out_root = tempfile.mkdtemp(prefix="images-")
-    rows = {r.path: (r.status, r.length) for r in write_images(manifest, live, out_root).collect()}
+    uri = {"path": out_root, "file:/": f"file:{out_root}", "file:///": f"file://{out_root}"}[form]
+    rows = {r.path: (r.status, r.length) for r in write_images(manifest, live, uri).collect()}
     assert rows == {"images/s1/A.jpg": ("written", 5), "images/s1/B.jpg": ("not_captured", None),
                     "../outside.jpg": ("refused", None)}
     with open(os.path.join(out_root, "images/s1/A.jpg"), "rb") as fh:
