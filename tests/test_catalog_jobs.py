@@ -24,6 +24,11 @@ def root(spark):
     return folder
 
 
+@pytest.fixture(scope="module")
+def catalog(spark, root):
+    return jobs.build_catalog_full_job(spark, root)
+
+
 def test_details_join_every_listing_row(spark, root):
     got = {(r["url"], r["position"], r["specs"]) for r in jobs.attach_details_job(spark, root).collect()}
     assert {(SKU1, 0, '{"Größe":"groß","a":"3","b":"2"}'), (ONE, 0, '{"color":"Red","kid\'s_safe":"n","water_resistant":"y"}')} <= got
@@ -38,15 +43,15 @@ def test_union_keeps_every_card(spark, root):
     assert got.filter("operator = 'listing_from_boxes' AND (ean IS NOT NULL OR specs IS NOT NULL)").count() == 0
 
 
-def test_catalog_columns_and_image_paths(spark, root):
-    rows = {r["url"]: r for r in jobs.build_catalog_full_job(spark, root).collect()}
+def test_catalog_columns_and_image_paths(catalog):
+    rows = {r["url"]: r for r in catalog.collect()}
     one = rows[ONE]
     assert (one["image_path"], one["sub_category"], one["currency"], str(one["price"])) == ("images/sawaq/E1.jpg", "", "SAR", "1091.22")
     assert one["insert_date"] == one["update_date"] and len({r["id"] for r in rows.values()}) == len(rows)
 
 
-def test_appending_and_inserting(spark, root):
-    rows = jobs.build_catalog_full_job(spark, root)
+def test_appending_and_inserting(spark, root, catalog):
+    rows = catalog
     stored = spark.read.parquet(os.path.join(root, "stored_products.parquet"))
     appended = append_products(spark, stored, rows, as_of_literal())
     assert appended.count() == 1 + rows.count() and appended.filter(appended.url == SKU1).count() == 2
