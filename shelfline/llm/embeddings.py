@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -96,23 +97,8 @@ def compare_blocks(key: tuple, rows: pa.Table, cosine: float) -> pa.Table:
                      "links": pa.array(links[linked].astype(np.int64))})
 
 
-def near_duplicate_vectors(table: DataFrame, id_column: str = "vec_id", vector_column: str = "embedding", cosine: float = COSINE) -> DataFrame:
-    """Return (id, n_links, component_id, kept) for every row.
-
-    Two vectors are linked when a bucket holds both and their cosine is at
-    least ``cosine``.  ``n_links`` counts the other rows linked to a row,
-    ``component_id`` is the smallest id reachable by links and ``kept`` marks
-    the row with that id.  Equal vectors are compared once and counted in
-    full.  Vectors that are null, empty or zero, hold null or non-finite
-    components, or have another length than most link with nothing.  Repeated
-    ids count as rows of their own in ``n_links``; a null id is never a component.
-    """
-    rows = table.select(F.col(id_column).alias("id"), F.col(vector_column).cast("array<double>").alias("vector"))
-    good = F.exists("vector", lambda x: x != 0) & F.forall("vector", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
-    usable = rows.where(good & F.col("id").isNotNull())
-    length = usable.groupBy(F.size("vector").alias("n")).count().orderBy(F.desc("count"), "n").first()
-    distinct = stored(usable.where(F.size("vector") == (length["n"] if length else 0)).groupBy("vector")
-                      .agg(F.min("id").alias("id"), F.count("*").alias("weight")), "vectors")
+def linked_vectors(distinct: DataFrame, cosine: float) -> DataFrame:
+    """Links (id, root, links) between distinct vectors (vector, id, weight) of one length, in parts: see :func:`compare_blocks`."""
     steps, tables = table_sizes(distinct.count(), cosine)
 
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -122,16 +108,35 @@ def near_duplicate_vectors(table: DataFrame, id_column: str = "vec_id", vector_c
                 ends = pa.array(np.arange(0, keys.size + 1, tables, dtype=np.int32))
                 yield pa.RecordBatch.from_arrays([*batch.columns, pa.ListArray.from_arrays(ends, pa.array(keys.ravel()))], ["vector", "id", "weight", "keys"])
 
-    kind = dict(rows.dtypes)["id"]
+    kind = dict(distinct.dtypes)["id"]
     hashes = stored(distinct.mapInArrow(hashed, f"vector array<double>, id {kind}, weight bigint, keys array<int>"), "vector-hashes")
     sizes = (hashes.select(F.posexplode("keys").alias("table", "bucket")).groupBy("table", "bucket").agg(F.count("*").alias("n")).where("n > 1")
              .select("table", "bucket", F.ceil(F.col("n") / BLOCK_ROWS).cast("int").alias("blocks")))
     placed = (hashes.select("*", F.posexplode("keys").alias("table", "bucket")).join(small(stored(sizes, "vector-buckets")), ["table", "bucket"])
               .withColumn("block", F.pmod(F.xxhash64("id"), "blocks").cast("int")))
     pairs = F.transform(F.sequence(F.lit(0), F.col("blocks") - 1), lambda other: F.struct(F.least("block", other).alias("one"), F.greatest("block", other).alias("two")))
-    found = stored(placed.select("table", "bucket", "id", "vector", "weight", "keys", "block", F.explode(pairs).alias("pair"))
+    return stored(placed.select("table", "bucket", "id", "vector", "weight", "keys", "block", F.explode(pairs).alias("pair"))
                    .select("*", "pair.*").drop("pair").groupBy("table", "bucket", "one", "two")
                    .applyInArrow(lambda key, part: compare_blocks(key, part, cosine), f"id {kind}, root {kind}, links bigint"), "vector-links")
+
+
+def near_duplicate_vectors(table: DataFrame, id_column: str = "vec_id", vector_column: str = "embedding", cosine: float = COSINE) -> DataFrame:
+    """Return (id, n_links, component_id, kept) for every row.
+
+    Two vectors are linked when a bucket holds both and their cosine is at
+    least ``cosine``.  ``n_links`` counts the other rows linked to a row,
+    ``component_id`` is the smallest id reachable by links and ``kept`` marks
+    the row with that id.  Equal vectors are compared once and counted in
+    full.  Vectors that are null, empty or zero, or hold null or non-finite
+    components, link with nothing, and vectors of different lengths don't link
+    with each other.  Repeated ids count as rows of their own in ``n_links``; a
+    null id is never a component.
+    """
+    rows = table.select(F.col(id_column).alias("id"), F.col(vector_column).cast("array<double>").alias("vector"))
+    good = F.exists("vector", lambda x: x != 0) & F.forall("vector", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
+    distinct = stored(rows.where(good & F.col("id").isNotNull()).groupBy("vector").agg(F.min("id").alias("id"), F.count("*").alias("weight")), "vectors")
+    lengths = sorted(r["n"] for r in distinct.select(F.size("vector").alias("n")).distinct().collect()) or [0]
+    found = reduce(DataFrame.union, [linked_vectors(distinct.where(F.size("vector") == n), cosine) for n in lengths])
     classes = connected_components(found.select(F.col("id").alias("a"), F.col("root").alias("b")))
     links = found.groupBy("id").agg(F.sum("links").alias("links"))
     by_vector = (distinct.join(links, "id", "left").join(classes, "id", "left")

@@ -109,15 +109,17 @@ def write_archives(pages: DataFrame, folder: str, id_column: str = "page_id", ur
 
     A null payload counts as empty.  Of records with equal payloads of at least
     100 bytes the one with the smallest id is stored in full and the others
-    refer to it.  Rows without an id are stored in full.  A task that runs
+    refer to it.  Rows without an id are stored in full, and rows that repeat an
+    id are records of their own.  A task that runs
     again writes new files, and only files in the returned table count.
     """
     pages = pages.select(F.col(id_column).alias("id"), F.col(url_column).alias("url"), F.coalesce(F.col(html_column), F.lit("")).alias("html"))
-    digests = stored(pages.select("id", F.sha2("html", 256).alias("digest"), F.octet_length("html").alias("size")), "digests")
+    pages = pages.withColumn("digest", F.sha2("html", 256))
+    digests = stored(pages.select("id", "digest", F.octet_length("html").alias("size")), "digests")
     long = digests.where((F.col("size") >= REVISIT_BYTES) & F.col("id").isNotNull())
     firsts = long.groupBy("digest").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first <> last").select("digest", "first")
-    revisits = long.join(small(stored(firsts, "first-payloads")), "digest").where("id <> first").select("id", "first").distinct()
-    pages = pages.join(small(stored(revisits, "revisits")), "id", "left")
+    revisits = long.join(small(stored(firsts, "first-payloads")), "digest").where("id <> first").select("id", "digest", "first").distinct()
+    pages = pages.join(small(stored(revisits, "revisits")), ["id", "digest"], "left")
     place(folder)[0].create_dir(place(folder)[1])
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
