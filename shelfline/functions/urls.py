@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from shelfline.functions.text import utrim
 
 SCHEME = r"^[A-Za-z][A-Za-z0-9+.-]*:"
 
@@ -105,8 +104,3 @@ def resolve_url(href: Column | str, base: Column | str) -> Column:
             .when(h.startswith("?"), F.concat(base_no_query, h))
             .when(h.startswith("#"), F.concat(base_no_frag, h))
             .otherwise(F.concat(prefix, remove_dot_segments(F.concat(merged_dir, abs_path)), abs_rest)))
-
-
-def clean_href(col: Column | str) -> Column:
-    """An href as read from markup (entities already decoded), trimmed of white space."""
-    return utrim(col)

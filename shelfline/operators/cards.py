@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from shelfline.functions.prices import normalize_price
 from shelfline.functions.text import (backticks, blank_to_null, first_word, model_number, sanitize,
-                                      strip_bare_tags, tracked_brand, tracked_id, utrim)
+                                      tracked_brand, tracked_id, utrim)
 from shelfline.functions.urls import absolutize, resolve_url
 from shelfline.operators import payloads
 from shelfline.operators.markup import (CHILD, Field, Sel, chain_at, extract_records, html_elements, html_pages,
@@ -375,11 +375,3 @@ def spec_list_pages(mk: Markup, layout: str) -> DataFrame:
     root = Sel("li", classes=("modelno",)) if layout == "mixed_listing" else Sel(classes=("product__name",))
     ids = mk.elements.filter(root.predicate()).select("request_id").distinct()
     return mk.info.join(ids, "request_id", "left_semi")
-
-
-def clean_badge(col: str):
-    return strip_bare_tags(col)
-
-
-def keep_text(col: str):
-    return backticks(col)

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfline.functions.prices import json_price, variant_int
+from shelfline.functions.prices import json_price
 from shelfline.functions.text import backticks, strip_bare_tags
 from shelfline.functions.urls import absolutize
 from shelfline.operators import payloads
@@ -193,10 +193,3 @@ def build_urls(live: DataFrame) -> DataFrame:
         "request_id", "position", "site", "url", "image_url", "found_on",
         F.lit(None).cast("string").alias("detail_url"))
     return search.unionByName(feed)
-
-
-def page_counts_search(pages: DataFrame) -> DataFrame:
-    """(request_id, current, last) of search pages."""
-    return pages.select("request_id", variant_int("j.search.page").alias("current"),
-                        variant_int("j.nbPages").alias("last"))
-

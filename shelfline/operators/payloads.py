@@ -53,15 +53,6 @@ def json_object(body: Column | str) -> Column:
     return F.when(F.schema_of_variant(v).startswith("OBJECT"), v)
 
 
-def is_json_object(body: Column | str) -> Column:
-    return json_object(body).isNotNull()
-
-
-def has_key(obj: Column, key: str) -> Column:
-    """True when the JSON object (VARIANT) has top-level ``key`` (any value, null included)."""
-    return F.coalesce(F.array_contains(F.map_keys(obj.try_cast("map<string,variant>")), key), F.lit(False))
-
-
 def parse(df: DataFrame, schema: str, body: str = "body", alias: str = "j") -> DataFrame:
     """Add column ``alias`` with ``body`` parsed by ``schema`` (null when not JSON)."""
     return df.withColumn(alias, F.from_json(F.col(body), schema))
