@@ -65,7 +65,8 @@ def test_tracking_shop(spark, root):
 def test_mixed_shop(spark, root):
     routed = {r["link"]: (r["kind"], r["url"]) for r in _rows(jobs.route_category_links_job(spark, root))}
     assert routed == {"/en/kitchen/products/kettles-100": ("listing", "/en/kitchen/products/CategoryProducts/kettles-100"),
-                      "/en/p/deal-150000": ("product", "/en/p/deal-150000")}
+                      "/en/p/deal-150000": ("product", "/en/p/deal-150000"),
+                      "/en/p/promo-160000": ("product", "/en/p/promo-160000")}
     listing_url = RAYYAN + "en/kitchen/products/CategoryProducts/kettles-100"
     cat = {r["url"]: r for r in _rows(jobs.catalog_mixed_shop_job(spark, root))}
     assert sorted(cat) == [RAYYAN + "en/p/kettle-1", RAYYAN + "en/p/kettle-2"]
