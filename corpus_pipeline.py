@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from shelfline.llm import bpe, decontamination, line_templates, near_duplicates, toxicity
 from shelfline.llm.queries import ranks_path, trained_model
-from shelfline.llm.tables import read, small, stored
+from shelfline.llm.tables import read, stored
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -26,9 +26,8 @@ def drop_boilerplate(spark: SparkSession, docs: DataFrame, tables_dir: str) -> D
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """One document of each class of near-equal texts; rows without an id stay."""
-    copies = near_duplicates.near_duplicates(docs).where("not kept").select("doc_id")
-    return docs.join(small(stored(copies, "copies")), "doc_id", "left_anti").select(docs.columns)
+    """One document of each class of near-equal texts."""
+    return near_duplicates.without_near_duplicates(docs)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

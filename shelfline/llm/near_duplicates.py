@@ -256,3 +256,20 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
             .select(F.col("id").alias(id_column),
                     F.when(F.col("id").isNotNull(), F.coalesce("class_id", "id")).alias("class_id"))
             .withColumn("kept", F.coalesce(F.col(id_column) == F.col("class_id"), F.lit(True))))
+
+
+def without_near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", similarity: float = SIMILARITY) -> DataFrame:
+    """One row of each class of near-equal texts, with all its columns.
+
+    Rows are told apart by id and text, so a text stays when another row with
+    its id is a copy, and copies without an id go.  Of rows that repeat both id
+    and text one stays.
+    """
+    row = F.xxhash64(id_column, text_column)
+    rows = docs.select(row.alias("_row"), F.col(text_column).alias("_text"))
+    rows = stored(near_duplicates(rows, "_row", "_text", similarity), "row-classes")
+    copies = stored(rows.where("not kept").select("_row").distinct(), "copies")
+    repeats = small(stored(rows.where("kept").groupBy("_row").count().where("count > 1").select("_row"), "repeated-rows"))
+    rest = docs.withColumn("_row", row).join(small(copies), "_row", "left_anti")
+    once = rest.join(repeats, "_row", "left_semi").dropDuplicates(["_row"])
+    return rest.join(repeats, "_row", "left_anti").union(once).select(docs.columns)
