@@ -5,11 +5,12 @@ menu links, next pages, product detail requests and card images.  A request
 is identified like a capture (hash of site, locale, method, URL and body);
 GET links inherit the page's locale, images have none.
 
-Walks are iterated joins over the edge table: each step joins only the
-current frontier, drops requests already visited (anti join) and writes the
-visited set to the session's checkpoint folder, which cuts the lineage and
-lets a lost executor resume from the last step.  The loop ends when no new
-request is found or at ``max_depth``.
+Walks are iterated joins over the links between captured pages: each step
+joins only the current frontier, drops pages already visited (anti join) and
+writes the visited set to the session's checkpoint folder, which cuts the
+lineage and lets a lost executor resume from the last step.  The loop ends when
+no new page is found or at ``max_depth``.  Requests that were never captured
+have no links of their own, so one join at the end adds them.
 """
 
 from __future__ import annotations
@@ -23,7 +24,7 @@ from pyspark.sql import functions as F
 from shelfline.functions.urls import absolutize
 from shelfline.operators import cards, links, listings, menus
 from shelfline.plans import shops
-from shelfline.sinks.snapshots import new_version_path, write_snapshot
+from shelfline.sinks.snapshots import new_version_path, snapshot, write_snapshot
 from shelfline.sources.captures import request_id
 from shelfline.sources.profiles import Inputs
 from shelfline.sources.schemas import SHOP_PRODUCT_COLUMNS
@@ -31,30 +32,29 @@ from shelfline.sources.schemas import SHOP_PRODUCT_COLUMNS
 EDGE_COLUMNS = ["parent_request_id", "request_id", "site", "url"]
 
 
-def _get_edges(parents: DataFrame, children: DataFrame, url: str = "url", image: bool = False) -> DataFrame:
-    """GET requests from ``children`` (parent_request_id, url) with the parent's locale (none for images)."""
+def _get_edges(parents: DataFrame, children: DataFrame, url: str | None = "url", image: str | None = None) -> DataFrame:
+    """GET requests from ``children`` (parent_request_id, url) with the parent's locale.
+
+    The column ``image`` holds a second URL, requested without a locale.
+    """
     j = children.join(parents.select(F.col("request_id").alias("parent_request_id"), "site", "locale"),
                       "parent_request_id")
-    locale = F.lit(None).cast("string") if image else F.col("locale")
-    rid = request_id(F.col("site"), locale, F.lit("GET"), F.col(url), F.lit(None).cast("string"))
-    return j.filter(F.col(url).isNotNull() & (F.col(url) != "")).select(
-        "parent_request_id", rid.alias("request_id"), "site", F.col(url).alias("url"))
+    targets = [F.struct(F.col("locale"), F.col(url).alias("url"))] if url else []
+    if image:
+        targets.append(F.struct(F.lit(None).cast("string").alias("locale"), F.col(image).alias("url")))
+    j = j.select("parent_request_id", "site", F.explode(F.array(*targets)).alias("to")).filter(F.col("to.url") != "")
+    rid = request_id(F.col("site"), F.col("to.locale"), F.lit("GET"), F.col("to.url"), F.lit(None).cast("string"))
+    return j.select("parent_request_id", rid.alias("request_id"), "site", F.col("to.url").alias("url"))
 
 
 def _card_edges(live: DataFrame, rows: DataFrame, detail: str | None) -> DataFrame:
-    parts = [_get_edges(live, rows.select(F.col("request_id").alias("parent_request_id"),
-                                          F.col("image_url").alias("url")), image=True)]
-    if detail:
-        parts.append(_get_edges(live, rows.select(F.col("request_id").alias("parent_request_id"),
-                                                  F.col(detail).alias("url"))))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    """Requests for the cards' images and, where the shop has them, product pages."""
+    cols = ["image_url", detail] if detail else ["image_url"]
+    return _get_edges(live, rows.select(F.col("request_id").alias("parent_request_id"), *cols), detail, "image_url")
 
 
 def edges(inputs: Inputs) -> DataFrame:
-    """(parent_request_id, request_id, site, url) of every request derived from a live capture."""
+    """(parent_request_id, request_id, site, url) of every request derived from a live capture; some rows repeat."""
     layouts = {p.layout for p in inputs.profiles.values()}
     parts: list[DataFrame] = []
     if "search_json" in layouts:
@@ -115,7 +115,7 @@ def edges(inputs: Inputs) -> DataFrame:
     out = parts[0].select(*EDGE_COLUMNS)
     for p in parts[1:]:
         out = out.unionByName(p.select(*EDGE_COLUMNS))
-    return out.dropDuplicates(["parent_request_id", "request_id"])
+    return out
 
 
 def reachable_pages(inputs: Inputs, max_depth: int = 10) -> DataFrame:
@@ -127,30 +127,31 @@ def reachable_pages(inputs: Inputs, max_depth: int = 10) -> DataFrame:
     """
     spark = inputs.spark
     live = inputs.live_with_profile()
-    captured = live.select("request_id").distinct().withColumn("_cap", F.lit(True))
     edge = edges(inputs)
-    edge_path = write_snapshot(edge, new_version_path(spark, "link_edges"))
-    edge = spark.read.parquet(edge_path)
-    roots = live.filter(F.col("referer") == F.col("base_url")).select(
-        "request_id", "site", "url", F.lit(0).alias("depth"), F.lit(True).alias("captured"))
+    edge = spark.read.schema(edge.schema).parquet(write_snapshot(edge, new_version_path(spark, "link_edges")))
+    captured = live.select("request_id").distinct()
+    roots = live.filter(F.col("referer") == F.col("base_url")).select("request_id", "site", "url").dropDuplicates(["request_id"])
     base = new_version_path(spark, "reachable")
-    visited_path = write_snapshot(roots.dropDuplicates(["request_id"]), f"{base}/step=0")
-    frontier = spark.read.parquet(visited_path)
-    visited = frontier
-    for depth in range(1, max_depth + 1):
-        expand = frontier.filter("captured").select(F.col("request_id").alias("parent_request_id"))
-        kids = (expand.join(edge, "parent_request_id").select("request_id", "site", "url")
-                .dropDuplicates(["request_id"])
-                .join(visited.select("request_id"), "request_id", "left_anti")
-                .join(captured, "request_id", "left")
-                .select("request_id", "site", "url", F.lit(depth).alias("depth"),
-                        F.coalesce("_cap", F.lit(False)).alias("captured")))
-        path = write_snapshot(kids, f"{base}/step={depth}")
-        frontier = spark.read.parquet(path)
-        if frontier.limit(1).count() == 0:
+
+    def stored(rows: DataFrame, name: str) -> DataFrame:
+        return spark.read.schema(rows.schema).parquet(write_snapshot(rows, f"{base}/{name}"))
+
+    # most requests lead nowhere; only links between captured pages are walked
+    inner = stored(edge.select("parent_request_id", "request_id").join(captured, "request_id", "left_semi").distinct(), "links")
+    frontier = stored(roots.select("request_id", F.lit(0).alias("depth")), "pages/step=0")
+    for depth in range(1, max_depth):
+        visited = spark.read.schema(frontier.schema).parquet(f"{base}/pages")
+        reached = inner.join(frontier.select(F.col("request_id").alias("parent_request_id")), "parent_request_id", "left_semi")
+        new = reached.select("request_id").distinct().join(visited, "request_id", "left_anti")
+        frontier = stored(new.select("request_id", F.lit(depth).alias("depth")), f"pages/step={depth}")
+        if frontier.isEmpty():
             break
-        visited = spark.read.parquet(base).select("request_id", "site", "url", "depth", "captured")
-    return spark.read.parquet(base).select("request_id", "site", "url", F.col("depth").cast("int"), "captured")
+    pages = spark.read.schema(frontier.schema).parquet(f"{base}/pages")
+    found = (edge.join(pages.select(F.col("request_id").alias("parent_request_id"), (F.col("depth") + 1).alias("depth")), "parent_request_id")
+             .filter(F.col("depth") <= max_depth).select("request_id", "site", "url", "depth"))
+    first = found.unionByName(roots.withColumn("depth", F.lit(0))).groupBy("request_id").agg(F.min(F.struct("depth", "site", "url")).alias("r"))
+    return snapshot(spark, first.join(captured.withColumn("_cap", F.lit(True)), "request_id", "left")
+                    .select("request_id", "r.site", "r.url", "r.depth", F.coalesce("_cap", F.lit(False)).alias("captured")), "reachable_pages")
 
 
 # ---------------------------------------------------------------- single listings

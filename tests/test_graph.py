@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import os
 import tempfile
 
 import pytest
 
 from shelfline.plans.graph import follow, reachable_pages
+from shelfline.session import state_path
 from shelfline.sources.profiles import Inputs
 from tests.shop_tables import SEARCH_URL, rid, write_tables
 
@@ -53,6 +55,13 @@ def test_product_links_of_menu_families(walk):
     assert (promo.depth, promo.captured) == (1, False)
 
 
+def test_only_captured_pages_are_walked(spark, walk):
+    """Requests that lead nowhere take no part in the steps, which would shuffle them again each time."""
+    newest = max(os.listdir(state_path(spark, "tables/reachable")))
+    steps = spark.read.parquet(state_path(spark, f"tables/reachable/{newest}/pages")).collect()
+    assert sorted(r.request_id for r in steps) == sorted(r.request_id for r in walk.values() if r.captured)
+
+
 def test_long_listings_are_followed_in_few_steps(spark):
     # a chain of 40 pages, a cycle, a fork and a page that nothing leads to
     links = [(f"p{k}", f"p{k + 1}") for k in range(40)] + [("c1", "c2"), ("c2", "c1"), ("p3", "q"), ("x", "p0")]
