@@ -37,7 +37,9 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 
 def tokenize(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Token ids of each document, and whether they decode to its text."""
-    decoded = bpe.decode(bpe.encode(docs.withColumn("doc_id", F.struct("doc_id", F.sha2(F.coalesce("text", F.lit("")), 256).alias("digest"))), ranks_path()), ranks_path())
+    known = docs.withColumn("doc_id", F.struct("doc_id", F.sha2(F.coalesce("text", F.lit("")), 256).alias("digest")))
+    # written between the two, so that each core keeps one Python worker in memory and not two
+    decoded = bpe.decode(stored(bpe.encode(known, ranks_path()), "encoded"), ranks_path())
     return decoded.select("doc_id.doc_id", F.size("ids").alias("n_tokens"), "ids", (F.sha2("bytes", 256) == F.col("doc_id.digest")).alias("intact"))
 
 
