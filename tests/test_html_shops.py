@@ -123,7 +123,8 @@ def test_context_first_sightings_links_and_counts(spark, root):
     assert (tab["request_id"], tab["position"], tab["category"]) == (live[BURJ_LISTING], 0, "Computers")
     links = {r["link"]: r["url"] for r in _rows(jobs.unseen_links_job(spark, root))}
     assert links == {"/en/p/kettle-1": RAYYAN + "en/p/kettle-1", "/en/p/kettle-2": RAYYAN + "en/p/kettle-2",
-                     "/en/p/deal-150000": RAYYAN + "en/p/deal-150000"}
+                     "/en/p/deal-150000": RAYYAN + "en/p/deal-150000",
+                     "/en/p/promo-160000": RAYYAN + "en/p/promo-160000"}
     counts = {(r["site"], r["operator"], r["reason"]): (r["rejects"], r["pages"])
               for r in _rows(jobs.reject_counts_job(spark, root))}
     assert counts[("burj", "products_from_microdata", "bad_price")] == (1, 1)
