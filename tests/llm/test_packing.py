@@ -6,6 +6,7 @@ import os
 import zlib
 
 import numpy as np
+import pyarrow as pa
 from tokenizers import Tokenizer
 
 from shelfline.llm import packing
@@ -35,6 +36,16 @@ def test_pieces_hold_the_tokenizers_ids_without_gaps(spark):
     assert max(sequences.values()) <= 64
 
 
+def test_words_are_remembered_with_their_own_ids():
+    words = ["same", "", "\u241e", "Ünïcodé", "x.y", "\u0301e", *(f"w{k}" for k in range(2500))]
+    tokenizer, known = Tokenizer.from_file(tokenizer_path()), packing.WordTokenizer(tokenizer_path())
+    expected = [tokenizer.encode(word, add_special_tokens=False).ids for word in words]
+    for some in (slice(0, 3), slice(1, None), slice(None)):  # the second and third time partly remembered
+        places = known.places_of(pa.array(words[some]))
+        assert known.ids.take(places).to_pylist() == expected[some]
+    assert len(known.ids) == len(words)
+
+
 def test_few_sequences():
     lengths = np.minimum(np.random.default_rng(1).lognormal(6.5, 1, 5000).astype(int) + 1, 4096)
     sequence, offset = packing.place(lengths, 4096)
