@@ -95,3 +95,12 @@ def test_page_level_records_and_inner_markup(spark):
     rec = inner_markup(rec, pages, "inner")
     r = rec.first()
     assert (r.first_price, r.last_price, r.second_price, r.inner) == ("SAR 10", "99", "20", "<b>2</b>0")
+
+
+def test_quoting_of_attributes_does_not_change_the_elements():
+    plain = '<DIV Class="a b"\n id="">x<p title="1 > 0">y<li a="1" A="2">z</DIV><br>'
+    other = plain.replace('"', "'")
+    assert parse_html(plain) == parse_html(other)
+    rows = parse_html(plain)
+    assert [row[5:7] for row in rows] == [["div", {"class": "a b", "id": ""}], ["p", {"title": "1 > 0"}], ["li", {"a": "1"}], ["br", {}]]
+    assert [plain[row[10]:row[11]] for row in rows] == [plain[plain.index('x'):plain.index('</DIV>')], "y", "z", ""]
